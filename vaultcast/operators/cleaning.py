@@ -320,3 +320,50 @@ def over_stage(select_sql: str) -> str:
 
 
 SALES_HASH_KEYS_SQL = over_stage(f"SELECT {', '.join(SOURCE_FIELDS)}, {', '.join(HASH_COLUMNS)} FROM stage")
+
+_CURRENT = f"({CURRENT_ROWS_SQL})"
+_YEAR_SQL = _sql_whole("calendar_year", *YEAR_RANGE)
+_MONTH_SQL = _sql_whole("cal_month_num", 1, 12)
+REJECTED_ROWS_SQL = (
+    f"SELECT source_row_id, batch_id, calendar_year, cal_month_num,"
+    f" CASE WHEN {_YEAR_SQL} IS NULL THEN 'year' ELSE 'month' END AS reason"
+    f" FROM {_CURRENT} AS c WHERE {_YEAR_SQL} IS NULL OR {_MONTH_SQL} IS NULL"
+)
+UNPARSABLE_MEASURES_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS column_name, count(*) FILTER (WHERE {m} IS NULL) AS null_values,"
+    f" count(*) FILTER (WHERE {m} IS NOT NULL AND NOT (regexp_full_match({_sql_strip(m)}, '{_NUM}')"
+    f" OR regexp_full_match(lower({_sql_strip(m)}), '[+-]?(inf|infinity)'))) AS unparsable_values FROM {_CURRENT} AS c"
+    for m in MEASURE_FIELDS
+)
+_VALID_PERIODS = (
+    f"SELECT {_YEAR_SQL} AS calendar_year, {_MONTH_SQL} AS cal_month_num FROM {_CURRENT} AS c"
+    f" WHERE {_YEAR_SQL} IS NOT NULL AND {_MONTH_SQL} IS NOT NULL"
+)
+ROWS_BY_MONTH_SQL = (
+    f"SELECT make_date(calendar_year, cal_month_num, 1) AS period_date, count(*) AS raw_rows"
+    f" FROM ({_VALID_PERIODS}) GROUP BY 1"
+)
+AVAILABLE_PERIODS_SQL = f"SELECT DISTINCT calendar_year, cal_month_num FROM ({_VALID_PERIODS}) WHERE calendar_year >= 2018"
+PERIOD_COVERAGE_SQL = (
+    f"SELECT DISTINCT make_date(calendar_year, cal_month_num, 1) AS period_date, 1 AS available"
+    f" FROM ({_VALID_PERIODS}) WHERE calendar_year >= 2018"
+)
+
+
+def _numeric_text_sql(name: str) -> str:
+    return f"regexp_full_match({_sql_strip(name)}, '{_NUM}')"
+
+
+TRANSFORM_QUALITY_SQL = (
+    f"WITH c AS {_CURRENT}, s AS ({CLEAN_SALES_SQL})"
+    " SELECT 'raw_rows' AS metric, (SELECT count(*) FROM c) AS value"
+    " UNION ALL SELECT 'stage_rows', (SELECT count(*) FROM s)"
+    f" UNION ALL SELECT 'duplicate_raw_rows', (SELECT count(*) FROM c) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(SOURCE_FIELDS)} FROM c))"
+    " UNION ALL SELECT 'null_period_rows', (SELECT count(*) FROM c WHERE calendar_year IS NULL OR cal_month_num IS NULL"
+    f" OR NOT {_numeric_text_sql('calendar_year')} OR NOT {_numeric_text_sql('cal_month_num')})"
+)
+PERIOD_CAPPED_SAMPLE_SQL = over_stage(
+    f"SELECT {', '.join(SOURCE_FIELDS)} FROM stage WHERE calendar_year >= 2018"
+    " QUALIFY row_number() OVER (PARTITION BY calendar_year, cal_month_num ORDER BY supplier, item_type, item_code,"
+    " item_description, rtl_sales, rtl_transfers, whs_sales) <= 1500"
+)

@@ -12,19 +12,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultcast.operators import cleaning, marts, vault
-from vaultcast.sources.feed import current_rows, read_feed
+from vaultcast.operators import cleaning, marts, profiling, vault
+from vaultcast.sources import storage
+from vaultcast.sources.feed import current_rows, read_feed, read_table
 
 
 def landed_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(read_feed(spark, data_dir))
 
 
-def stage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stage table over the folder's feed, with the default load time."""
-    return cleaning.clean_sales(
+def stage_rows(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    """The stage table over the folder's feed, with the default load time.
+
+    ``reuse=True`` materialises it once in the checkpoint folder for reports
+    that read the stage rows several times.
+    """
+    stage = cleaning.clean_sales(
         landed_current_rows(spark, data_dir), cleaning.DEFAULT_LOAD_TS, cleaning.DEFAULT_RECORD_SOURCE
     )
+    return storage.cut_lineage(stage) if reuse else stage
 
 
 # Cleaning and extraction checks ---------------------------------------------
@@ -47,8 +53,8 @@ def unparsable_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = landed_current_rows(spark, data_dir)
-    return cleaning.transform_quality(current, stage_rows(spark, data_dir))
+    current = storage.cut_lineage(landed_current_rows(spark, data_dir))
+    return cleaning.transform_quality(current, cleaning.clean_sales(current, cleaning.DEFAULT_LOAD_TS))
 
 
 def rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +125,63 @@ def dm_ml_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.approx_distinct_products_by_month(stage_rows(spark, data_dir)).orderBy("period_date")
+
+
+# Profiling --------------------------------------------------------------------
+
+
+def clipped_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.clipped_measures(stage_rows(spark, data_dir, reuse=True))
+
+
+def measure_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.measure_box_stats(storage.cut_lineage(clipped_measures(spark, data_dir)))
+
+
+def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.iqr_outliers(stage_rows(spark, data_dir, reuse=True))
+
+
+def negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.negative_rows(stage_rows(spark, data_dir))
+
+
+def sales_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.sales_histogram(stage_rows(spark, data_dir, reuse=True))
+
+
+def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.sales_by_month(stage_rows(spark, data_dir))
+
+
+def sales_by_item_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.sales_by_item_type(stage_rows(spark, data_dir))
+
+
+def top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.top_suppliers(stage_rows(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.null_counts(read_feed(spark, data_dir))
+
+
+def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.duplicate_rows(read_feed(spark, data_dir))
+
+
+def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.eda_report(stage_rows(spark, data_dir, reuse=True))
+
+
+def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.approx_measure_quantiles(stage_rows(spark, data_dir))
+
+
+def metric_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.metric_restatements(read_feed(spark, data_dir))
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ["sales_feed", "feed_pages", "source_columns"]
+    return storage.table_counts({name: read_table(spark, data_dir, name) for name in names})
