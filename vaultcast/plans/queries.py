@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultcast.operators import cleaning, marts, profiling, vault
+from vaultcast.operators import cleaning, features, marts, profiling, vault
 from vaultcast.sources import storage
 from vaultcast.sources.feed import current_rows, read_feed, read_table
 
@@ -185,3 +185,36 @@ def metric_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["sales_feed", "feed_pages", "source_columns"]
     return storage.table_counts({name: read_table(spark, data_dir, name) for name in names})
+
+
+# Forecasting features ---------------------------------------------------------
+
+
+def supplier_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.supplier_group(stage_rows(spark, data_dir))
+
+
+def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.monthly_series(stage_rows(spark, data_dir))
+
+
+def feature_rows(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    """The feature table over the folder's feed (default parameters)."""
+    table = features.feature_table(features.monthly_series(stage_rows(spark, data_dir, reuse=reuse)))
+    return storage.cut_lineage(table) if reuse else table
+
+
+def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_rows(spark, data_dir)
+
+
+def next_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.next_month_features(feature_rows(spark, data_dir))
+
+
+def feature_rows_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_rows_by_type(feature_rows(spark, data_dir))
+
+
+def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_correlation(feature_rows(spark, data_dir))
