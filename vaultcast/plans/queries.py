@@ -10,11 +10,13 @@ feed by every report, so each report stands alone; the jobs in
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultcast.operators import cleaning, features, marts, profiling, vault
+from vaultcast.operators import cleaning, features, forecast, marts, profiling, ranking, vault
 from vaultcast.sources import storage
-from vaultcast.sources.feed import current_rows, read_feed, read_table
+from vaultcast.sources.feed import current_rows, read_feed, read_table, table_path
 
 
 def landed_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,3 +220,176 @@ def feature_rows_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_correlation(feature_rows(spark, data_dir))
+
+
+# Forecast and feature ranking -------------------------------------------------
+
+
+@dataclass
+class ForecastRun:
+    """Everything the forecast reports share: features, split and the fitted forest."""
+
+    features: DataFrame
+    removed: DataFrame
+    columns: list[str]
+    split: DataFrame
+    train: DataFrame
+    test: DataFrame
+    fitted: forecast.FittedForecast | None = None
+
+
+_RUNS: dict = {}
+
+
+def _input_stamp(spark: SparkSession, data_dir: str) -> tuple:
+    path = table_path(data_dir, "sales_feed")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return (id(spark), data_dir, status.getModificationTime(), status.getLen())
+
+
+def forecast_run(spark: SparkSession, data_dir: str, fit: bool = True) -> ForecastRun:
+    """The shared forecast inputs of a data folder, fitted once per input version."""
+    key = _input_stamp(spark, data_dir)
+    run = _RUNS.get(key)
+    if run is None:
+        table = feature_rows(spark, data_dir, reuse=True)
+        removed = storage.cut_lineage(forecast.removed_features(table))
+        columns = forecast.model_columns(table, removed)
+        split = storage.cut_lineage(forecast.temporal_split(table))
+        train = split.where("sample = 'train'").drop("sample")
+        test = split.where("sample = 'test'").drop("sample")
+        run = ForecastRun(table, removed, columns, split, train, test)
+        _RUNS.clear()
+        _RUNS[key] = run
+    if fit and run.fitted is None:
+        run.fitted = forecast.fit_forecast(run.train, run.columns)
+    return run
+
+
+def removed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_run(spark, data_dir, fit=False).removed
+
+
+def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.split_labels(forecast_run(spark, data_dir, fit=False).split)
+
+
+def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = forecast_run(spark, data_dir)
+    return forecast.forest_predictions(run.fitted, run.features, run.split)
+
+
+def _stand_in_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = forecast_run(spark, data_dir, fit=False)
+    return forecast.stand_in_predictions(run.features, run.split)
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.regression_metrics(_stand_in_pairs(spark, data_dir))
+
+
+def generalization_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.generalization_metrics(_stand_in_pairs(spark, data_dir))
+
+
+def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.residuals(_stand_in_pairs(spark, data_dir))
+
+
+def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.residual_histogram(residuals(spark, data_dir))
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = forecast_run(spark, data_dir, fit=False)
+    return forecast.learning_curve(run.train, run.test, run.columns)
+
+
+def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = forecast_run(spark, data_dir)
+    return forecast.forecast_next_month(run.fitted, features.next_month_features(run.features))
+
+
+def forecast_by_item_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = forecast_run(spark, data_dir, fit=False)
+    return forecast.forecast_by_item_type(forecast.stand_in_forecast(features.next_month_features(run.features)))
+
+
+def _numeric_model_columns(run: ForecastRun) -> list[str]:
+    schema = run.features.schema
+    return [c for c in run.columns if forecast.is_numeric(schema[c].dataType)]
+
+
+def _encoding(run: ForecastRun) -> forecast.Encoding:
+    if run.fitted is not None:
+        return run.fitted.encoding
+    return forecast.describe_encoding(run.train, run.columns)
+
+
+def pearson_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = forecast_run(spark, data_dir, fit=False)
+    return ranking.pearson_scores(run.train, _numeric_model_columns(run))
+
+
+def spearman_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = forecast_run(spark, data_dir, fit=False)
+    return ranking.spearman_scores(run.train, _numeric_model_columns(run))
+
+
+def mutual_info_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = forecast_run(spark, data_dir, fit=False)
+    return ranking.mutual_info_scores(run.train, _encoding(run))
+
+
+def f_regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = forecast_run(spark, data_dir, fit=False)
+    return ranking.f_regression_scores(run.train, _encoding(run))
+
+
+def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranking.forest_importance(forecast_run(spark, data_dir).fitted)
+
+
+def permutation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = forecast_run(spark, data_dir)
+    return ranking.permutation_scores(run.fitted, run.test)
+
+
+def normalized_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = forecast_run(spark, data_dir, fit=False)
+    numeric = _numeric_model_columns(run)
+    scores = (
+        ranking.pearson_scores(run.train, numeric)
+        .unionByName(ranking.spearman_scores(run.train, numeric))
+        .unionByName(ranking.f_regression_scores(run.train, _encoding(run)).select("feature", "method", "score"))
+    )
+    return ranking.normalized_scores(scores)
+
+
+def all_feature_scores(run: ForecastRun) -> DataFrame:
+    """The six methods' scores, long form (feature, method, score)."""
+    numeric = _numeric_model_columns(run)
+    encoding = run.fitted.encoding
+    parts = [
+        ranking.pearson_scores(run.train, numeric),
+        ranking.spearman_scores(run.train, numeric),
+        ranking.mutual_info_scores(run.train, encoding).select("feature", "method", "score"),
+        ranking.f_regression_scores(run.train, encoding).select("feature", "method", "score"),
+        ranking.forest_importance(run.fitted).select("feature", "method", "score"),
+        ranking.permutation_scores(run.fitted, run.test),
+    ]
+    scores = parts[0]
+    for part in parts[1:]:
+        scores = scores.unionByName(part)
+    return scores
+
+
+def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = forecast_run(spark, data_dir)
+    return ranking.feature_ranking(storage.cut_lineage(all_feature_scores(run)), run.columns)
+
+
+def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranking.top_features(feature_ranking(spark, data_dir))
