@@ -177,3 +177,26 @@ def equal_width_histogram(values: DataFrame, value: str, bins: int) -> DataFrame
         .select("bin", "bin_start", "bin_end", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"))
         .orderBy("bin")
     )
+
+
+def descending_positions(df: DataFrame, value: str, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``_pos``: 0-based position by ``value`` descending, ties by ``key``.
+
+    Rows are split into value ranges by approximate quantile cut points (a
+    bounded list collected once), numbered within each range and shifted by
+    the sizes of the ranges before it, so no window spans the whole table.
+    """
+    keyed = df.withColumn("_desc", -F.col(value).cast("double"))
+    probs = [j / buckets for j in range(1, buckets)]
+    cuts_row = keyed.agg(F.percentile_approx("_desc", probs, SKETCH_ACCURACY).alias("_cuts")).first()
+    cuts = [float(c) for c in (cuts_row["_cuts"] or [])]
+    cut_array = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
+    bucketed = keyed.withColumn("_b", F.size(F.filter(cut_array, lambda c: c < F.col("_desc"))))
+    local = bucketed.withColumn("_local", F.row_number().over(Window.partitionBy("_b").orderBy("_desc", key)) - 1)
+    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn("_offset", F.sum("_size").over(Window.orderBy("_b")) - F.col("_size"))
+    return (
+        local.join(F.broadcast(offsets.select("_b", "_offset")), "_b")
+        .withColumn("_pos", F.col("_offset") + F.col("_local"))
+        .drop("_b", "_offset", "_local", "_desc")
+    )

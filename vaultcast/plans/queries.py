@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultcast.operators import cleaning, features, forecast, marts, profiling, ranking, vault
+from vaultcast.operators import cleaning, features, forecast, marts, profiling, ranking, segments, vault
 from vaultcast.sources import storage
 from vaultcast.sources.feed import current_rows, read_feed, read_table, table_path
 
@@ -393,3 +393,63 @@ def feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.top_features(feature_ranking(spark, data_dir))
+
+
+# Supplier segmentation --------------------------------------------------------
+
+
+def supplier_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.supplier_features(stage_rows(spark, data_dir))
+
+
+def top_item_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.top_item_types(stage_rows(spark, data_dir))
+
+
+def item_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.item_type_shares(stage_rows(spark, data_dir, reuse=True))
+
+
+def _standardized(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    stage = stage_rows(spark, data_dir, reuse=True)
+    supplier_rows = storage.cut_lineage(segments.supplier_features(stage))
+    inputs = segments.segmentation_inputs(supplier_rows, segments.item_type_shares(stage))
+    return supplier_rows, storage.cut_lineage(segments.standardize_features(inputs))
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _standardized(spark, data_dir)[1]
+
+
+def supplier_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    supplier_rows, z = _standardized(spark, data_dir)
+    return segments.supplier_clusters(z, supplier_rows)
+
+
+def _stand_in_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    supplier_rows = storage.cut_lineage(segments.supplier_features(stage_rows(spark, data_dir)))
+    clusters = storage.cut_lineage(segments.stand_in_clusters(supplier_rows))
+    labels = segments.segment_labels(segments.cluster_profiles(supplier_rows.join(clusters, "supplier")))
+    return segments.cluster_members(supplier_rows, clusters, labels)
+
+
+def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    supplier_rows = storage.cut_lineage(segments.supplier_features(stage_rows(spark, data_dir)))
+    clusters = segments.stand_in_clusters(supplier_rows)
+    return segments.cluster_profiles(supplier_rows.join(clusters, "supplier"))
+
+
+def segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.segment_labels(cluster_profiles(spark, data_dir))
+
+
+def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stand_in_members(spark, data_dir)
+
+
+def segment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.segment_leaders(_stand_in_members(spark, data_dir))
+
+
+def cluster_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.cluster_scatter(_stand_in_members(spark, data_dir))
