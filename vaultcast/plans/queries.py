@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultcast.operators import cleaning, features, forecast, marts, profiling, ranking, segments, vault
-from vaultcast.sources import storage
+from vaultcast.sources import live_api, pages, storage
 from vaultcast.sources.feed import current_rows, read_feed, read_table, table_path
 
 
@@ -453,3 +453,34 @@ def segment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.cluster_scatter(_stand_in_members(spark, data_dir))
+
+
+# Extraction -------------------------------------------------------------------
+
+
+def extract_sales_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.extract_sales_pages(read_table(spark, data_dir, "feed_pages"))
+
+
+def page_fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page_fetch_failures(read_table(spark, data_dir, "feed_pages"))
+
+
+def extract_column_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.extract_column_metadata(read_table(spark, data_dir, "source_columns"))
+
+
+def live_source_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month-parallel API source, replaying the folder's recorded page fetches."""
+    live_api.register(spark)
+    return (
+        spark.read.format(live_api.SOURCE_NAME)
+        .option("pages_table", table_path(data_dir, "feed_pages"))
+        .option("start_year", 2018)
+        .load()
+    )
+
+
+def resume_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = pages.resume_location(storage.warehouse_root(spark), data_dir)
+    return pages.resume_page_extract(spark, read_table(spark, data_dir, "feed_pages"), root)
