@@ -42,7 +42,8 @@ class ForestSettings:
     min_leaf: int = 3
     random_state: int = 42
     max_bins: int = 32
-    partitions: int = 4
+    partitions: int = 2
+    max_memory_mb: int = 128
 
 
 @dataclass
@@ -263,6 +264,7 @@ def fit_forecast(train: DataFrame, columns: list[str], settings: ForestSettings
             minInstancesPerNode=settings.min_leaf,
             featureSubsetStrategy="all",
             maxBins=settings.max_bins,
+            maxMemoryInMB=settings.max_memory_mb,
             seed=settings.random_state,
         )
     )

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultcast.plans import jobs
 from vaultcast.operators import cleaning, features, forecast, marts, profiling, ranking, segments, vault
 from vaultcast.sources import live_api, pages, storage
 from vaultcast.sources.feed import current_rows, read_feed, read_table, table_path
@@ -39,7 +40,9 @@ def stage_rows(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataF
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_rows(spark, data_dir)
+    """Write the stage table (and its quarantine) to the warehouse; return it."""
+    current = storage.cut_lineage(landed_current_rows(spark, data_dir))
+    return jobs.clean_job(storage.Warehouse(spark), current, cleaning.DEFAULT_LOAD_TS)
 
 
 def sales_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,11 @@ def sales_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.rejected_rows(landed_current_rows(spark, data_dir))
+    """Write the quarantine beside the stage table; return the quarantine."""
+    warehouse = storage.Warehouse(spark)
+    current = storage.cut_lineage(landed_current_rows(spark, data_dir))
+    jobs.clean_job(warehouse, current, cleaning.DEFAULT_LOAD_TS)
+    return warehouse.read(jobs.QUARANTINE_TABLE)
 
 
 def unparsable_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +179,9 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.duplicate_rows(read_feed(spark, data_dir))
 
 
-def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.eda_report(stage_rows(spark, data_dir, reuse=True))
+def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage profile; chart side outputs are exported below the warehouse."""
+    return jobs.eda_report(storage.Warehouse(spark), stage_rows(spark, data_dir, reuse=True), read_feed(spark, data_dir))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +215,8 @@ def feature_rows(spark: SparkSession, data_dir: str, reuse: bool = False) -> Dat
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_rows(spark, data_dir)
+    """Write the feature table (and its chart side outputs); return it."""
+    return jobs.build_feature_table(storage.Warehouse(spark), stage_rows(spark, data_dir, reuse=True))
 
 
 def next_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,6 +245,7 @@ class ForecastRun:
     train: DataFrame
     test: DataFrame
     fitted: forecast.FittedForecast | None = None
+    curve: DataFrame | None = None
 
 
 _RUNS: dict = {}
@@ -304,7 +314,9 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     run = forecast_run(spark, data_dir, fit=False)
-    return forecast.learning_curve(run.train, run.test, run.columns)
+    if run.curve is None:
+        run.curve = storage.cut_lineage(forecast.learning_curve(run.train, run.test, run.columns))
+    return run.curve
 
 
 def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,7 +471,8 @@ def cluster_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_sales_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.extract_sales_pages(read_table(spark, data_dir, "feed_pages"))
+    """Write the raw extract of the latest page fetches; return it."""
+    return jobs.extract_pages_job(storage.Warehouse(spark), read_table(spark, data_dir, "feed_pages"))
 
 
 def page_fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,7 +480,10 @@ def page_fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_column_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.extract_column_metadata(read_table(spark, data_dir, "source_columns"))
+    """Write the flat column metadata table; return it."""
+    warehouse = storage.Warehouse(spark)
+    table = pages.extract_column_metadata(read_table(spark, data_dir, "source_columns"))
+    return warehouse.read(warehouse.write(table, jobs.METADATA_TABLE))
 
 
 def live_source_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,3 +500,47 @@ def live_source_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     root = pages.resume_location(storage.warehouse_root(spark), data_dir)
     return pages.resume_page_extract(spark, read_table(spark, data_dir, "feed_pages"), root)
+
+
+# Publishing jobs --------------------------------------------------------------
+
+
+def load_data_vault(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.load_data_vault(
+        storage.Warehouse(spark), stage_rows(spark, data_dir), read_table(spark, data_dir, "source_columns")
+    )
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.build_marts(storage.Warehouse(spark), stage_rows(spark, data_dir, reuse=True))
+
+
+def train_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = forecast_run(spark, data_dir)
+    learning_curve(spark, data_dir)
+    return jobs.train_forecast(storage.Warehouse(spark), run.features, fitted=run.fitted, curve=run.curve)
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = forecast_run(spark, data_dir)
+    pairs = forecast.forest_predictions(run.fitted, run.features, run.split)
+    metrics = jobs.metrics_row(pairs)
+    path = f"{jobs.model_root(storage.Warehouse(spark))}_roundtrip"
+    return jobs.model_roundtrip(spark, run.fitted, metrics, features.next_month_features(run.features), path)
+
+
+def segment_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.segment_suppliers(storage.Warehouse(spark), stage_rows(spark, data_dir, reuse=True))
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole refresh with the fixed report load time."""
+    return jobs.nightly_refresh(spark, data_dir, load_ts=cleaning.DEFAULT_LOAD_TS)
+
+
+def validate_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the published tables, running the refresh first when they are absent."""
+    warehouse = storage.Warehouse(spark)
+    if all(warehouse.exists(name) for name in jobs.VALIDATED_TABLES):
+        return jobs.validate_outputs(warehouse)
+    return nightly_refresh(spark, data_dir)
