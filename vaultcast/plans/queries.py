@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultcast.plans import jobs
+from vaultcast.plans import incremental, jobs
 from vaultcast.operators import cleaning, features, forecast, marts, profiling, ranking, segments, vault
 from vaultcast.sources import live_api, pages, storage
 from vaultcast.sources.feed import current_rows, read_feed, read_table, table_path
@@ -544,3 +544,37 @@ def validate_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     if all(warehouse.exists(name) for name in jobs.VALIDATED_TABLES):
         return jobs.validate_outputs(warehouse)
     return nightly_refresh(spark, data_dir)
+
+
+# Incremental maintenance ------------------------------------------------------
+
+
+def _state_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    """A fresh state folder per run below the checkpoint folder."""
+    import uuid
+
+    return f"{storage.checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed batch by batch to an empty stage table; return the final stage."""
+    engine = incremental.IncrementalStage(spark, _state_root(spark, data_dir, "incremental_clean_load"))
+    incremental.apply_feed_by_batch(engine, read_feed(spark, data_dir))
+    return engine.stage()
+
+
+def marts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the monthly mart batch by batch, rewriting touched months only."""
+    engine = incremental.IncrementalStage(
+        spark, _state_root(spark, data_dir, "marts_incremental_refresh"), keep_mart=True
+    )
+    incremental.apply_feed_by_batch(engine, read_feed(spark, data_dir))
+    return engine.monthly_mart()
+
+
+def vault_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert-only vault load per batch; return the sales satellite."""
+    loader = incremental.InsertOnlyVault(spark, _state_root(spark, data_dir, "vault_incremental_load"))
+    return loader.run(read_feed(spark, data_dir)).select(
+        "sales_link_hk", "rtl_sales", "rtl_transfers", "whs_sales", "metrics_hashdiff", "load_dttm", "record_source"
+    )
