@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vaultcast.llm.tables import written
 from vaultcast.llm.text_arrays import Texts, byte_sequence, lists, map_texts
 
 #: Bytes of the shortest repeat, and of the grams that deal windows of that length into groups.
@@ -26,6 +27,9 @@ LARGEST_GROUP = 1000
 
 _KEY = ["_id", "_content"]
 
+#: Stands for a missing document id in joins.
+_NO_ID = -(1 << 63)
+
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """Least of every ``width`` consecutive values."""
@@ -178,7 +182,8 @@ def find_repeats(texts: DataFrame) -> DataFrame:
         )
         .filter("segment.is_copy or segment.is_open")
     )
-    by_text = segments.groupBy(*_KEY).agg(F.collect_list("segment").alias("segments"))
+    # Several steps start from the segments, so they are found once and written.
+    by_text = written(segments.groupBy(*_KEY).agg(F.collect_list("segment").alias("segments")))
     copies = by_text.select(*_KEY, F.explode(F.filter("segments", lambda own: own["is_copy"])).alias("own")).select(
         *_KEY, "own.start", "own.end"
     )
@@ -252,12 +257,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     (maximal spans ``start`` to ``end``, in bytes) and ``left``, the other bytes. A null text counts as empty.
     Documents are told apart by id and text; rows that repeat both are copies of each other.
     """
+    # Both joins with the texts use the same columns, so that Spark shuffles the texts once.
     texts = documents.select(
-        F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.xxhash64("text").alias("_content"), "doc_id", "text"
+        F.coalesce("doc_id", F.lit(_NO_ID)).alias("_id"), F.xxhash64("text").alias("_content"), "text"
     )
     spans = find_repeats(texts).groupBy(*_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     fields = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, left binary"
-    return texts.join(spans, _KEY, "left").select("doc_id", "text", "spans").mapInArrow(_remove, fields)
+    return texts.join(spans, _KEY, "left").select(
+        F.nullif("_id", F.lit(_NO_ID)).alias("doc_id"), "text", "spans"
+    ).mapInArrow(_remove, fields)
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
