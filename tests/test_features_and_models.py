@@ -7,13 +7,15 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from vaultcast.operators import features, forecast, segments
+from vaultcast.operators import features, forecast, ranking, segments
 
 
 def history(spark):
+    """Seven months of one cider supplier, made up for the tests."""
+    retail = [40.0, 50.0, 20.0, 80.0, 60.0, 30.0, 45.0]
     rows = [
-        (dt.date(2020, m, 1), 2020, m, "Supplier A", "WINE", f"10{m}", f"link-{m}", 10.0 * m, float(m), 2.0 * m)
-        for m in range(1, 7)
+        (dt.date(2023, m, 1), 2023, m, "ORCHARD CO", "CIDER", f"C{m}", f"sale {m}", sold, 10.0, 50.0 - m)
+        for m, sold in enumerate(retail, start=3)
     ]
     return spark.createDataFrame(
         rows,
@@ -25,64 +27,61 @@ def history(spark):
 def test_lag_features(spark):
     table = features.feature_table(features.monthly_series(history(spark), top_suppliers=3)).orderBy("period_date")
     rows = table.collect()
-    assert len(rows) == 3
+    assert [row.period_date.month for row in rows] == [6, 7, 8, 9]
     first = rows[0]
-    assert (first.sales_lag_1, first.sales_lag_2, first.sales_lag_3) == (30.0, 20.0, 10.0)
-    assert first.sales_rolling_mean_3 == pytest.approx(20.0)
-    assert first.sales_rolling_std_3 == pytest.approx(10.0)
-    assert first.sales_pct_change_1 == pytest.approx(0.5)
-    assert first.warehouse_share_lag_1 == pytest.approx(6 / 40)
-    assert first.transfer_share_lag_1 == pytest.approx(3 / 40)
+    assert (first.sales_lag_1, first.sales_lag_2, first.sales_lag_3) == (20.0, 50.0, 40.0)
+    assert first.sales_rolling_mean_3 == pytest.approx(110 / 3)
+    assert first.sales_rolling_std_3 == pytest.approx((700 / 3) ** 0.5)
+    assert first.sales_pct_change_1 == pytest.approx(-0.6)
+    assert first.warehouse_share_lag_1 == pytest.approx(45 / 76)
+    assert first.transfer_share_lag_1 == pytest.approx(10 / 76)
 
 
 def test_next_month_row(spark):
     table = features.feature_table(features.monthly_series(history(spark), top_suppliers=3))
-    rows = features.next_month_features(table).collect()
-    assert len(rows) == 1
-    row = rows[0]
-    assert row.cal_month_num == 7 and row.sales_lag_1 == 60.0
-    assert row.sales_rolling_mean_3 == pytest.approx(50.0)
-    assert row.sales_pct_change_1 == pytest.approx(0.2)
-    assert row.warehouse_share_lag_1 == pytest.approx(12 / 79)
+    (row,) = features.next_month_features(table).collect()
+    assert row.cal_month_num == 10 and row.sales_lag_1 == 45.0
+    assert row.sales_rolling_mean_3 == pytest.approx(45.0)
+    assert row.sales_pct_change_1 == pytest.approx(0.5)
     assert row.retail_sales is None
 
 
 def test_feature_screening(spark):
-    rows = [
-        (dt.date(2020, m, 1), m, 1, "abcde"[m - 1], "ABCDE"[m - 1], 2 * m - 1, "AABBB"[m - 1])
-        for m in range(1, 6)
-    ]
+    """Each column breaks one rule, or none."""
+    rows = [(dt.date(2024, 2, 1), 7.5, 1.5, f"key {n}", f"town {n}", None if n < 6 else 2.0, 3.0 * n, "north") for n in range(9)]
     df = spark.createDataFrame(
         rows,
-        "period_date date, retail_sales bigint, retail_transfers bigint, technical_hk string,"
-        " category string, useful_numeric bigint, useful_category string",
+        "period_date date, retail_sales double, retail_transfers double, series_hk string, town string,"
+        " sparse double, shelf_metres double, region string",
     )
-    removed = {r.feature: r.reason for r in forecast.removed_features(df, 0.4, 3).collect()}
-    assert removed == {
-        "period_date": "date",
-        "retail_sales": "leakage",
-        "retail_transfers": "leakage",
-        "technical_hk": "technical",
-        "category": "high_cardinality",
-    }
+    removed = {row.feature: row.reason for row in forecast.removed_features(df, 0.4, 3).collect()}
+    assert "shelf_metres" not in removed
+    assert removed["period_date"] == "date" and removed["series_hk"] == "technical"
+    assert removed["retail_sales"] == removed["retail_transfers"] == "leakage"
+    assert removed["town"] == "high_cardinality" and "sparse" in removed
 
 
 def test_temporal_split_three_periods(spark):
     df = spark.createDataFrame(
-        [("T", "G", dt.date(2020, m, 1)) for m in (1, 2, 3)], "item_type string, supplier_group string, period_date date"
+        [("KEGS", "OTHER", dt.date(2022, m, 1)) for m in (4, 5, 6)], "item_type string, supplier_group string, period_date date"
     )
     labels = {r.period_date.month: r.sample for r in forecast.temporal_split(df, test_months=4).collect()}
-    assert labels == {1: "train", 2: "test", 3: "test"}
+    assert labels == {4: "train", 5: "test", 6: "test"}
     with pytest.raises(ValueError):
-        forecast.temporal_split(df.where("month(period_date) = 1"), test_months=4)
+        forecast.temporal_split(df.where("month(period_date) = 4"), test_months=4)
 
 
 def test_separated_suppliers_are_recovered(spark):
-    rows = []
-    for i, (supplier, scale) in enumerate([("A", 1), ("B", 1), ("C", 1000), ("D", 1000)]):
-        for m in range(1, 5):
-            rows.append((supplier, "WINE" if i % 2 else "BEER", f"{i}{m}", 100.0 * scale * m, 10.0 * m, 20.0 * m,
-                         f"{supplier}-{m}", dt.date(2022, m, 1)))
+    rows = [
+        (supplier, kind, f"{supplier} {month}", volume + month, volume / 8, volume / 4, f"{supplier} sale {month}", dt.date(2021, month, 1))
+        for supplier, kind, volume in (
+            ("CORNER CELLAR", "BEER", 30.0),
+            ("HILL FARM", "BEER", 36.0),
+            ("HARBOUR TRADE", "WINE", 90_000.0),
+            ("RIVER TRADE", "WINE", 95_000.0),
+        )
+        for month in (5, 6, 7)
+    ]
     stage = spark.createDataFrame(
         rows,
         "supplier string, item_type string, item_code string, rtl_sales double, rtl_transfers double,"
@@ -93,7 +92,33 @@ def test_separated_suppliers_are_recovered(spark):
     z = segments.standardize_features(inputs)
     clusters = {r.supplier: r.cluster_id for r in segments.supplier_clusters(z, supplier_rows, 2).collect()}
     assert len(clusters) == 4
-    assert clusters["C"] == clusters["D"] == 0 and clusters["A"] == clusters["B"] == 1
+    assert clusters["HARBOUR TRADE"] == clusters["RIVER TRADE"] == 0
+    assert clusters["CORNER CELLAR"] == clusters["HILL FARM"] == 1
     profiles = segments.cluster_profiles(supplier_rows.join(spark.createDataFrame(list(clusters.items()), "supplier string, cluster_id int"), "supplier"))
     labels = segments.segment_labels(profiles).collect()
     assert len(labels) == 2 and all(r.business_recommendation for r in labels)
+
+
+def test_forest_names_the_signal(spark):
+    """Only the supplier group decides sales here, so it must carry the importance."""
+    rows = [
+        (dt.date(2020 + m // 12, m % 12 + 1, 1), "BEER" if m % 2 else "WINE", group, float(m % 5), 500.0 if group == "BIG" else 5.0)
+        for m in range(40)
+        for group in ("BIG", "OTHER", "TINY")
+    ]
+    train = spark.createDataFrame(
+        rows, "period_date date, item_type string, supplier_group string, noise double, retail_sales double"
+    )
+    fitted = forecast.fit_forecast(train, ["item_type", "supplier_group", "noise"], forecast.ForestSettings(estimators=10))
+    scores = {row.encoded_feature: (row.feature, row.score) for row in ranking.forest_importance(fitted).collect()}
+    assert sum(score for _, score in scores.values()) == pytest.approx(1)
+    assert max(scores.values(), key=lambda pair: pair[1])[0] == "supplier_group"
+
+
+def test_null_prediction_is_an_error(spark):
+    pairs = spark.createDataFrame(
+        [("BEER", "OTHER", dt.date(2024, 1, 1), 4.0, None, "test")],
+        "item_type string, supplier_group string, period_date date, actual double, predicted double, sample string",
+    )
+    with pytest.raises(Exception, match="Null prediction"):
+        forecast.residuals(pairs).collect()

@@ -249,7 +249,7 @@ def fit_forecast(train: DataFrame, columns: list[str], settings: ForestSettings
                 inputCols=[f"{c}__idx" for c in categorical],
                 outputCols=[f"{c}__ohe" for c in categorical],
                 dropLast=True,
-                handleInvalid="keep",
+                handleInvalid="error",
             )
         )
         vector_inputs += [f"{c}__ohe" for c in categorical]
@@ -355,13 +355,15 @@ def residuals(pairs: DataFrame) -> DataFrame:
     checked = bounds.select(
         "axis_min",
         "axis_max",
-        F.when(F.col("_null_predictions") > 0, F.raise_error(F.lit("Null prediction among test rows"))).alias(
-            "_check"
-        ),
+        "_null_predictions",
     )
+    # The check is part of an output column, as Spark drops columns that nobody reads.
+    residual = F.when(
+        F.col("_null_predictions") > 0, F.raise_error(F.lit("Null prediction among test rows")).cast("double")
+    ).otherwise(F.col("actual") - F.col("predicted"))
     return test.crossJoin(F.broadcast(checked)).select(
         "item_type", "supplier_group", "period_date", "actual", "predicted",
-        (F.col("actual") - F.col("predicted")).alias("residual"), "axis_min", "axis_max",
+        residual.alias("residual"), "axis_min", "axis_max",
     )
 
 

@@ -303,7 +303,7 @@ def nightly_refresh(
     extract_pages_job(warehouse, read_table(spark, data_dir, "feed_pages"))
     warehouse.write(pages.extract_column_metadata(read_table(spark, data_dir, "source_columns")), METADATA_TABLE)
     feed = read_feed(spark, data_dir)
-    current = cut_lineage(current_rows(feed))
+    current = current_rows(feed)
     stage = clean_job(warehouse, current, load_ts, record_source)
     load_data_vault(warehouse, stage, read_table(spark, data_dir, "source_columns"), stage_written=True).collect()
     stage = warehouse.read(STAGE_TABLE)

@@ -24,16 +24,11 @@ def landed_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(read_feed(spark, data_dir))
 
 
-def stage_rows(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
-    """The stage table over the folder's feed, with the default load time.
-
-    ``reuse=True`` materialises it once in the checkpoint folder for reports
-    that read the stage rows several times.
-    """
-    stage = cleaning.clean_sales(
+def stage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stage table over the folder's feed, with the default load time."""
+    return cleaning.clean_sales(
         landed_current_rows(spark, data_dir), cleaning.DEFAULT_LOAD_TS, cleaning.DEFAULT_RECORD_SOURCE
     )
-    return storage.cut_lineage(stage) if reuse else stage
 
 
 # Cleaning and extraction checks ---------------------------------------------
@@ -41,8 +36,7 @@ def stage_rows(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataF
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stage table (and its quarantine) to the warehouse; return it."""
-    current = storage.cut_lineage(landed_current_rows(spark, data_dir))
-    return jobs.clean_job(storage.Warehouse(spark), current, cleaning.DEFAULT_LOAD_TS)
+    return jobs.clean_job(storage.Warehouse(spark), landed_current_rows(spark, data_dir), cleaning.DEFAULT_LOAD_TS)
 
 
 def sales_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +44,10 @@ def sales_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the quarantine beside the stage table; return the quarantine."""
+    """Write the quarantine of unusable rows and return it."""
     warehouse = storage.Warehouse(spark)
-    current = storage.cut_lineage(landed_current_rows(spark, data_dir))
-    jobs.clean_job(warehouse, current, cleaning.DEFAULT_LOAD_TS)
-    return warehouse.read(jobs.QUARANTINE_TABLE)
+    rejected = cleaning.rejected_rows(landed_current_rows(spark, data_dir))
+    return warehouse.read(warehouse.write(rejected, jobs.QUARANTINE_TABLE))
 
 
 def unparsable_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +55,7 @@ def unparsable_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = storage.cut_lineage(landed_current_rows(spark, data_dir))
+    current = landed_current_rows(spark, data_dir)
     return cleaning.transform_quality(current, cleaning.clean_sales(current, cleaning.DEFAULT_LOAD_TS))
 
 
@@ -140,7 +133,7 @@ def approx_distinct_products_by_month(spark: SparkSession, data_dir: str) -> Dat
 
 
 def clipped_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.clipped_measures(stage_rows(spark, data_dir, reuse=True))
+    return profiling.clipped_measures(stage_rows(spark, data_dir))
 
 
 def measure_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +141,7 @@ def measure_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.iqr_outliers(stage_rows(spark, data_dir, reuse=True))
+    return profiling.iqr_outliers(stage_rows(spark, data_dir))
 
 
 def negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +149,7 @@ def negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.sales_histogram(stage_rows(spark, data_dir, reuse=True))
+    return profiling.sales_histogram(stage_rows(spark, data_dir))
 
 
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +174,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage profile; chart side outputs are exported below the warehouse."""
-    return jobs.eda_report(storage.Warehouse(spark), stage_rows(spark, data_dir, reuse=True), read_feed(spark, data_dir))
+    return jobs.eda_report(storage.Warehouse(spark), stage_rows(spark, data_dir), read_feed(spark, data_dir))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,13 +203,13 @@ def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_rows(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
     """The feature table over the folder's feed (default parameters)."""
-    table = features.feature_table(features.monthly_series(stage_rows(spark, data_dir, reuse=reuse)))
+    table = features.feature_table(features.monthly_series(stage_rows(spark, data_dir)))
     return storage.cut_lineage(table) if reuse else table
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feature table (and its chart side outputs); return it."""
-    return jobs.build_feature_table(storage.Warehouse(spark), stage_rows(spark, data_dir, reuse=True))
+    return jobs.build_feature_table(storage.Warehouse(spark), stage_rows(spark, data_dir))
 
 
 def next_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,11 +245,14 @@ _RUNS: dict = {}
 
 
 def _input_stamp(spark: SparkSession, data_dir: str) -> tuple:
-    path = table_path(data_dir, "sales_feed")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
-    return (id(spark), data_dir, status.getModificationTime(), status.getLen())
+    """Name, time and length of every file of the feed, which tell one version from another."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "sales_feed"))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    stamp = []
+    while files.hasNext():
+        entry = files.next()
+        stamp.append((str(entry.getPath()), entry.getModificationTime(), entry.getLen()))
+    return (id(spark), data_dir, *sorted(stamp))
 
 
 def forecast_run(spark: SparkSession, data_dir: str, fit: bool = True) -> ForecastRun:
@@ -320,8 +316,11 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast all series, publish the forecast table and return it."""
     run = forecast_run(spark, data_dir)
-    return forecast.forecast_next_month(run.fitted, features.next_month_features(run.features))
+    warehouse = storage.Warehouse(spark)
+    rows = forecast.forecast_next_month(run.fitted, features.next_month_features(run.features))
+    return warehouse.read(warehouse.write(rows, "ml.sales_forecast"))
 
 
 def forecast_by_item_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,11 +418,11 @@ def top_item_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.item_type_shares(stage_rows(spark, data_dir, reuse=True))
+    return segments.item_type_shares(stage_rows(spark, data_dir))
 
 
 def _standardized(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    stage = stage_rows(spark, data_dir, reuse=True)
+    stage = stage_rows(spark, data_dir)
     supplier_rows = storage.cut_lineage(segments.supplier_features(stage))
     inputs = segments.segmentation_inputs(supplier_rows, segments.item_type_shares(stage))
     return supplier_rows, storage.cut_lineage(segments.standardize_features(inputs))
@@ -456,7 +455,9 @@ def segment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stand_in_members(spark, data_dir)
+    """Publish every supplier with its segment and return the table."""
+    warehouse = storage.Warehouse(spark)
+    return warehouse.read(warehouse.write(_stand_in_members(spark, data_dir), "ml.supplier_cluster_members"))
 
 
 def segment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,7 +513,7 @@ def load_data_vault(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.build_marts(storage.Warehouse(spark), stage_rows(spark, data_dir, reuse=True))
+    return jobs.build_marts(storage.Warehouse(spark), stage_rows(spark, data_dir))
 
 
 def train_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -530,7 +531,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.segment_suppliers(storage.Warehouse(spark), stage_rows(spark, data_dir, reuse=True))
+    return jobs.segment_suppliers(storage.Warehouse(spark), stage_rows(spark, data_dir))
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -539,10 +540,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the published tables, running the refresh first when they are absent."""
-    warehouse = storage.Warehouse(spark)
-    if all(warehouse.exists(name) for name in jobs.VALIDATED_TABLES):
-        return jobs.validate_outputs(warehouse)
+    """Refresh all tables from the folder, then validate what this run published."""
     return nightly_refresh(spark, data_dir)
 
 

@@ -1,14 +1,16 @@
 """Published tables and file exports.
 
 Tables live in the Spark catalog under four databases (``raw``, ``dv``,
-``mart``, ``ml``).  Each is written as Parquet at a fixed location below a
-warehouse root and registered as an external table, so a rerun in a new
-session replaces it in place and readers in other sessions see the same data.
+``mart``, ``ml``).  Every write goes to a new folder below the table's location,
+and the table is then pointed at it.  Runs that overlap don't disturb each
+other, and a result that was opened before stays readable.
 """
 
 from __future__ import annotations
 
 import json
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,11 +51,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """Catalog tables at fixed locations below ``root``."""
+    """Catalog tables below ``root``, each with one folder for every version."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
+        self._written: dict[str, str] = {}
 
     def location(self, qualified: str) -> str:
         namespace, name = qualified.split(".")
@@ -67,22 +70,32 @@ class Warehouse:
         """Replace a table with ``df``; return its name."""
         namespace = qualified.split(".")[0]
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{self.root}/{namespace}.db'")
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.location(qualified))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(qualified)
+        path = f"{self.location(qualified)}/version-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path, partitionBy=partition_by)
+        self._written[qualified] = path
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
         return qualified
 
+    def _latest(self, qualified: str) -> str | None:
+        """The last complete version: what this object wrote, or else the newest folder."""
+        if qualified in self._written:
+            return self._written[qualified]
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.location(qualified))
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return None
+        versions = sorted((str(entry.getPath()) for entry in files.listStatus(folder)), reverse=True)
+        return next((version for version in versions if _path_exists(self.spark, f"{version}/_SUCCESS")), None)
+
     def read(self, qualified: str) -> DataFrame:
-        if self.spark.catalog.tableExists(qualified):
-            self.spark.catalog.refreshTable(qualified)
-            return self.spark.table(qualified)
-        return self.spark.read.parquet(self.location(qualified))
+        path = self._latest(qualified)
+        if path is None:
+            raise ValueError(f"Published table {qualified} is missing")
+        return self.spark.read.parquet(path)
 
     def exists(self, qualified: str) -> bool:
-        if self.spark.catalog.tableExists(qualified):
-            return True
-        return _path_exists(self.spark, self.location(qualified))
+        return self._latest(qualified) is not None
 
     def count_rows(self, names: list[str]) -> DataFrame:
         """(table_name, row_count) of written tables, counted from storage."""
