@@ -25,7 +25,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 BYTE_SCORE = -30.0
 
 #: Encoded words that a task remembers, and the longest of them.
-REMEMBERED, REMEMBERED_LENGTH = 800_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 250_000, 40
 
 SPACE = "▁"
 

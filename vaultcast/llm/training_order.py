@@ -38,7 +38,7 @@ RECORD_BYTES = SEQUENCE * ID_BYTES + len(RECORD_END)
 MIXING, WALK = 4, 64
 
 #: Encoded words that a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 #: A piece always begins at a space before a word, so a text may be cut there and encoded in parts.
 _CUT = re.compile(r"(?= \S)")
