@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultcast.llm.tables import written
-from vaultcast.llm.text_arrays import Texts, byte_sequence, lists, map_texts
+from vaultcast.llm.text_arrays import Texts, byte_sequence, lists, map_texts, slices
 
 #: Bytes of the shortest repeat, and of the grams that deal windows of that length into groups.
 LENGTH, GRAM = 200, 140
 
 #: Different segments that share one suffix array. Windows of larger groups are counted one by one.
-LARGEST_GROUP = 1000
+LARGEST_GROUP = 300
 
 _KEY = ["_id", "_content"]
 
@@ -131,6 +131,17 @@ def maximal_repeats(segments: list[bytes]) -> Iterator[tuple[int, list[tuple[int
             stack.append((common, first))
 
 
+def _joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that touch or overlap made one."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(joined[-1][1], end)
+        else:
+            joined.append((start, end))
+    return joined
+
+
 def _scan_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats within each group of segments, which come sorted by ``gram``."""
     names = ["_id", "_content", "start", "end"]
@@ -142,10 +153,14 @@ def _scan_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found: list[tuple] = []
     for _, group in groupby(rows(), key=lambda row: row[0]):
         members = list(group)
+        # Repeats inside one another are joined here, before they are shuffled.
+        ends: list[dict[int, int]] = [{} for _ in members]
         for length, places in maximal_repeats([text for *_, text in members]):
             for number, offset in places:
-                _, own_id, content, start, *_ = members[number]
-                found.append((own_id, content, start + offset, start + offset + length))
+                ends[number][offset] = max(ends[number].get(offset, 0), offset + length)
+        for (_, own_id, content, first, _), covered in zip(members, ends):
+            for start, end in _joined(covered.items()):
+                found.append((own_id, content, first + start, first + end))
         if len(found) >= 10_000:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names)
             found = []
@@ -230,24 +245,21 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the spans of each text and cut them out."""
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     for batch in batches:
-        texts = batch.column("text").cast(pa.large_binary()).to_pylist()
-        sizes, removed, left = [], [], []
-        for text, spans in zip(texts, batch.column("spans").to_pylist()):
-            text, merged, kept, end = text or b"", [], [], 0
-            for own in sorted(spans or [], key=lambda own: own["start"]):
-                if merged and own["start"] <= merged[-1]["end"]:
-                    merged[-1]["end"] = max(merged[-1]["end"], own["end"])
-                else:
-                    merged.append(own)
-            for own in merged:
-                kept.append(text[end : own["start"]])
-                end = own["end"]
-            kept.append(text[end:])
-            sizes.append(len(text))
-            removed.append(merged)
-            left.append(b"".join(kept))
-        columns = [pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(span)), pa.array(left, pa.binary())]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "removed", "left"])
+        for first, length in slices(batch.column("text")):
+            part = batch.slice(first, length)
+            sizes, removed, left = [], [], []
+            for text, spans in zip(
+                part.column("text").cast(pa.large_binary()).to_pylist(), part.column("spans").to_pylist()
+            ):
+                text, joined = text or b"", _joined((own["start"], own["end"]) for own in spans or [])
+                bounds = [0, *(bound for own in joined for bound in own), len(text)]
+                sizes.append(len(text))
+                removed.append([{"start": start, "end": end} for start, end in joined])
+                left.append(b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2])))
+            columns = [pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(span)), pa.array(left, pa.binary())]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), *columns], ["doc_id", "n_bytes", "removed", "left"]
+            )
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
