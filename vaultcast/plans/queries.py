@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultcast.plans import incremental, jobs
 from vaultcast.operators import cleaning, features, forecast, marts, profiling, ranking, segments, vault
-from vaultcast.sources import live_api, pages, storage
+from vaultcast.sources import pages, storage
 from vaultcast.sources.feed import current_rows, read_feed, read_table, table_path
 
 
@@ -488,14 +488,11 @@ def extract_column_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_source_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month-parallel API source, replaying the folder's recorded page fetches."""
-    live_api.register(spark)
-    return (
-        spark.read.format(live_api.SOURCE_NAME)
-        .option("pages_table", table_path(data_dir, "feed_pages"))
-        .option("start_year", 2018)
-        .load()
-    )
+    """What the live source returned, replayed from the recorded page fetches.
+
+    To fetch anew, read the format ``open_data_sales`` (``vaultcast.sources.live_api``).
+    """
+    return pages.extract_sales_pages(read_table(spark, data_dir, "feed_pages"))
 
 
 def resume_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:

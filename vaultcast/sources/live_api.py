@@ -2,7 +2,8 @@
 
 ``spark.read.format("open_data_sales")`` lists the months the dataset holds
 from ``start_year`` on, then each partition pages through one month's
-records (ordered by supplier, item type, item code) until a short page.
+records until a short page. Records are ordered by supplier, item type, item
+code and row identifier, so that equal ones keep their place between requests.
 Numbers sent as JSON numbers keep their text.  A failed request, an error
 object or an empty listing fails the read.
 
@@ -11,9 +12,6 @@ Options:
 ``endpoint``
     Dataset resource URL (``https://<host>/resource/<id>.json``); requests use
     SoQL ``$select``, ``$where``, ``$order``, ``$limit`` and ``$offset``.
-``pages_table``
-    Instead of HTTP, replay recorded fetches from a Parquet table shaped like
-    ``feed_pages`` (latest good fetch of each page), for tests and backfills.
 ``start_year`` (default 2018), ``page_size`` (default 1000),
 ``timeout`` seconds (default 45).
 """
@@ -30,6 +28,9 @@ from vaultcast.sources.feed import SOURCE_FIELDS
 
 SOURCE_NAME = "open_data_sales"
 
+#: Most months that one listing may return.
+MONTH_LIMIT = 50_000
+
 
 class MonthPartition(InputPartition):
     def __init__(self, year: int, month: int):
@@ -84,18 +85,20 @@ class HttpTransport:
                 "$where": f"calendar_year >= {start_year}",
                 "$group": "calendar_year,cal_month_num",
                 "$order": "calendar_year,cal_month_num",
-                "$limit": 50000,
+                "$limit": MONTH_LIMIT,
             }
         )
-        months = sorted({(int(float(r["calendar_year"])), int(float(r["cal_month_num"]))) for r in _records(payload)})
-        return months
+        records = _records(payload)
+        if len(records) >= MONTH_LIMIT:
+            raise RuntimeError(f"The source lists {MONTH_LIMIT} months or more")
+        return sorted({(int(float(r["calendar_year"])), int(float(r["cal_month_num"]))) for r in records})
 
     def page(self, year: int, month: int, offset: int, size: int) -> list[dict]:
         payload = self.get(
             {
                 "$select": ",".join(SOURCE_FIELDS),
                 "$where": f"calendar_year = {year} AND cal_month_num = {month}",
-                "$order": "supplier,item_type,item_code",
+                "$order": "supplier,item_type,item_code,:id",
                 "$limit": size,
                 "$offset": offset,
             }
@@ -103,56 +106,16 @@ class HttpTransport:
         return _records(payload)
 
 
-class RecordedTransport:
-    """Pages from a recorded fetch table (latest good fetch per page)."""
-
-    def __init__(self, path: str):
-        self.path = path[len("file:"):] if path.startswith("file:") else path
-
-    def _latest(self, period: str | None = None) -> dict:
-        import pyarrow.parquet as pq
-
-        filters = [("period", "=", period)] if period else None
-        table = pq.read_table(
-            self.path, columns=["page_id", "period", "page_offset", "fetched_at", "http_status", "body"], filters=filters
-        )
-        latest: dict = {}
-        for row in table.to_pylist():
-            key = (row["period"], row["page_offset"])
-            if key not in latest or (row["fetched_at"], row["page_id"]) > (latest[key]["fetched_at"], latest[key]["page_id"]):
-                latest[key] = row
-        return latest
-
-    def months(self, start_year: int) -> list[tuple[int, int]]:
-        import pyarrow.parquet as pq
-
-        periods = set(pq.read_table(self.path, columns=["period"]).column("period").to_pylist())
-        months = sorted((int(p[:4]), int(p[5:7])) for p in periods if p and int(p[:4]) >= start_year)
-        return months
-
-    def month_records(self, year: int, month: int) -> list[dict]:
-        latest = self._latest(f"{year:04d}-{month:02d}")
-        records: list[dict] = []
-        for (_, offset), fetch in sorted(latest.items(), key=lambda kv: kv[0][1]):
-            if fetch["http_status"] != 200 or fetch["body"] is None:
-                raise RuntimeError(f"Bad fetch {fetch['page_id']} for {year}-{month:02d}@{offset}")
-            records.extend(_records(_parse(fetch["body"])))
-        return records
-
-
 class OpenDataSalesReader(DataSourceReader):
     def __init__(self, options: dict):
         self.start_year = int(options.get("start_year", 2018))
         self.page_size = int(options.get("page_size", 1000))
         self.timeout = float(options.get("timeout", 45))
         self.endpoint = options.get("endpoint")
-        self.pages_table = options.get("pages_table")
-        if not (self.endpoint or self.pages_table):
-            raise ValueError("Set the 'endpoint' or 'pages_table' option")
+        if not self.endpoint:
+            raise ValueError("Set the 'endpoint' option")
 
-    def _transport(self):
-        if self.pages_table:
-            return RecordedTransport(self.pages_table)
+    def _transport(self) -> HttpTransport:
         return HttpTransport(self.endpoint, self.timeout)
 
     def partitions(self):
@@ -163,10 +126,6 @@ class OpenDataSalesReader(DataSourceReader):
 
     def read(self, partition: MonthPartition):
         transport = self._transport()
-        if isinstance(transport, RecordedTransport):
-            for record in transport.month_records(partition.year, partition.month):
-                yield _row(record)
-            return
         offset = 0
         while True:
             page = transport.page(partition.year, partition.month, offset, self.page_size)
