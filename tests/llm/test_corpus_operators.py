@@ -231,3 +231,12 @@ def test_empty_table(spark, documents):
     assert licence_scan.find_licences(none).count() == sentence_pieces.encode_texts(none, model).count() == 0
     assert toxicity.find_passages(none, toxicity.train(none, labels)).count() == 0
     assert quality_classifier.score(none, quality_classifier.train(none, labels)).count() == 0
+
+
+def test_copies_count_once_in_toxicity(spark):
+    """The insult is made up for the test."""
+    rows = [(n, prose(n, 20) + (" grobian" if n % 3 == 0 else ""), int(n % 3 == 0)) for n in range(120)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    documents, labels = table.select("doc_id", "text"), table.select("doc_id", "toxic")
+    once = toxicity.train(documents, labels)
+    assert (toxicity.train(documents.unionAll(documents), labels).scores == once.scores).all()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultcast.llm.classifier_data import is_held_out, labelled
+from vaultcast.llm.tables import broadcast_if_small, written
 from vaultcast.llm.text_arrays import LOWER, Texts, byte_sequence, byte_table, lists, map_texts
 
 #: Words are counted by hash in so many buckets, which bounds the model whatever the vocabulary.
@@ -144,13 +145,25 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         return [lists(pairs % BUCKETS, np.bincount(pairs // BUCKETS, minlength=len(counts)))]
 
     chosen = labelled(documents, labels, "toxic")
-    unique = chosen.withColumn("content", F.xxhash64("text")).dropDuplicates(["content", "label"])
-    sizes = dict(unique.groupBy("label").count().collect())
+    hashed = chosen.withColumn("content", F.xxhash64("text"))
+    # Only ids and hashes are shuffled to find copies. Rows that repeat an id and its text share one count.
+    originals = written(
+        hashed.groupBy("content", "label", "doc_id")
+        .agg((1 / F.count("*")).alias("share"))
+        .groupBy("content", "label")
+        .agg(F.min(F.struct("doc_id", "share")).alias("first"))
+        .select("content", "label", "first.*")
+    )
+    sizes = dict(originals.groupBy("label").count().collect())
+    unique = hashed.join(broadcast_if_small(originals), ["content", "label", "doc_id"])
     counts = (
-        map_texts(unique, distinct, "buckets array<long>", ("label",))
-        .select("kept.label", F.explode("buckets").alias("bucket"))
+        map_texts(unique, distinct, "buckets array<long>", ("label", "share"))
+        .select("kept.*", F.explode("buckets").alias("bucket"))
         .groupBy("bucket")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("documents"))
+        .agg(
+            F.round(F.sum(F.col("label") * F.col("share"))).alias("toxic"),
+            F.round(F.sum("share")).alias("documents"),
+        )
         .filter(F.col("documents") >= MIN_DOCUMENTS)
         .toPandas()
     )
