@@ -67,6 +67,18 @@ def test_near_duplicates(documents, texts):
     assert found == {n: (len(sets[n]), group[n]) for n in range(len(sets))}
 
 
+@pytest.mark.parametrize("paired", [5, 100])
+def test_near_duplicates_of_a_template(spark, monkeypatch, paired):
+    """Only texts with the same last word but one are linked, although all share most of their words."""
+    monkeypatch.setattr(shingle_join, "PAIRED_MEMBERS", paired)
+    rows = []
+    for family in range(20):
+        stem = " ".join(f"w{family}x{n}" for n in range(23))
+        rows += [(100 * family + n, f"{stem} kind{n % 25} item{n}") for n in range(100)]
+    found = shingle_join.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in found} == {n: n // 100 * 100 + n % 100 % 25 for n, _ in rows}
+
+
 def test_repeats(documents, texts):
     raw = [(text or "").encode() for text in texts]
     windows = Counter(text[n : n + 200] for text in raw for n in range(len(text) - 199))

@@ -41,6 +41,9 @@ BAND_GROWTH = 1.5
 #: Turns in which the members of a word's group are compared with a hub.
 TURNS = 3
 
+#: Members of a group whose pairs are compared one by one. Larger groups are split first.
+PAIRED_MEMBERS = 100
+
 #: Members compared with one copy of their hub's shingles.
 SALT_ROWS = 256
 
@@ -189,13 +192,107 @@ def compare_with_hubs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _unsettled(pieces: DataFrame) -> DataFrame:
+    """Groups whose members belong to several pieces: ``word``, ``member``, ``piece`` and the number ``members``.
+
+    Equal groups appear once.
+    """
+    groups = (
+        pieces.groupBy("word")
+        .agg(
+            F.min("piece").alias("least"),
+            F.max("piece").alias("most"),
+            F.count("*").alias("members"),
+            F.bit_xor(F.xxhash64("member")).alias("content"),
+        )
+        .filter("least < most")
+        .groupBy("members", "content")
+        .agg(F.min("word").alias("word"))
+        .select("word", "members")
+    )
+    return written(pieces.join(written(groups), "word"))
+
+
+def split_groups(pieces: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that join the pieces of each group, as pairs ``a``, ``b``; none is missed.
+
+    Small groups are compared pair by pair, large ones are split. The shingles of more than half of a group are its common text, and each member has
+    some differences from it. Two members without a common difference differ in the sum of
+    theirs, so they link only if both link to the member closest to the common text. Other links
+    need a common difference, which at most half of the group has: those members form the
+    next, smaller groups. Of a member's differences, a linked one lacks no more than its size
+    allows, so one more than that, in the order of their hashes, are enough to meet.
+    """
+    links = pairs = None
+    while True:
+        groups = _unsettled(pieces)
+        small = groups.filter(F.col("members") <= PAIRED_MEMBERS)
+        other = small.select("word", F.col("member").alias("hub"), F.col("piece").alias("hub_piece"))
+        met = written(
+            small.join(other, "word").filter("hub < member and hub_piece <> piece").select("hub", "member").distinct()
+        )
+        pairs = met if pairs is None else pairs.unionAll(met)
+        large = groups.filter(F.col("members") > PAIRED_MEMBERS)
+        if large.isEmpty():
+            compared = compare_with_hubs(pairs.distinct(), sets)
+            alike = compared.filter(100 * F.col("common") >= MIN_PERCENT * F.col("together"))
+            found = alike.select(F.col("hub").alias("a"), F.col("member").alias("b"))
+            return found if links is None else links.unionAll(found)
+        members = written(large.join(sets, F.col("set_id") == F.col("member")).drop("set_id"))
+        common = (
+            members.select("word", "members", F.explode("shingles").alias("shingle"))
+            .groupBy("word", "members", "shingle")
+            .count()
+            .filter(2 * F.col("count") > F.col("members"))
+            .groupBy("word")
+            .agg(F.collect_list("shingle").alias("common"))
+        )
+        apart = written(
+            members.join(common, "word", "left")
+            .withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
+            .withColumn(
+                "differences",
+                F.concat(F.array_except("shingles", "common"), F.array_except("common", "shingles")),
+            )
+            .select(
+                "word",
+                "member",
+                "piece",
+                ((100 + MIN_PERCENT) * F.size("differences") - (100 - MIN_PERCENT) * F.size("shingles")).alias("excess"),
+                F.slice(
+                    F.array_sort("differences"),
+                    F.lit(1),
+                    F.floor((100 - MIN_PERCENT) * F.size("shingles") / MIN_PERCENT).cast("int") + 1,
+                ).alias("differences"),
+            )
+        )
+        centres = apart.groupBy("word").agg(F.min(F.struct("excess", "member", "piece")).alias("centre"))
+        near = F.col("excess") + F.col("centre.excess") <= 0
+        placed = apart.join(centres, "word")
+        found = written(
+            placed.filter(near & (F.col("piece") != F.col("centre.piece")))
+            .select(F.col("centre.member").alias("a"), F.col("member").alias("b"))
+            .distinct()
+        )
+        links = found if links is None else links.unionAll(found)
+        pieces = written(
+            placed.select(
+                F.explode("differences").alias("difference"),
+                "word",
+                "member",
+                F.when(near, F.col("centre.piece")).otherwise(F.col("piece")).alias("piece"),
+            ).select(F.xxhash64("word", "difference").alias("word"), "member", "piece")
+        )
+
+
 def find_links(documents: DataFrame, identified: DataFrame) -> DataFrame:
     """Links between different shingle sets: pairs ``a``, ``b`` of set hashes.
 
     Every set that shares a sketch word with others is compared with one hub, so the
     work is in proportion to the rows. The next hub of a group is the set most
     like the last one, which leads to the text that the others were copied from. Sets
-    tied to the same hub need no comparison with each other.
+    tied to the same hub need no comparison with each other. Groups that the hubs leave
+    in several pieces are settled by what sets them apart from their common text.
     """
     keys = map_texts(documents, sketch_words, "set_id long, words array<long>").select(
         "set_id", F.explode("words").alias("word")
@@ -239,7 +336,13 @@ def find_links(documents: DataFrame, identified: DataFrame) -> DataFrame:
             .filter(~(F.col("linked") & F.col("next.linked")))
             .select("word", "member", F.col("next.member").alias("hub"))
         )
-    return links
+    tied = written(connect(links))
+    pieces = (
+        shared.filter("hub <> member")
+        .join(tied, F.col("member") == F.col("node"), "left")
+        .select("word", "member", F.coalesce("component", "member").alias("piece"))
+    )
+    return tied.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(split_groups(pieces, sets))
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
