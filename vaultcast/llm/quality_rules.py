@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultcast.llm.lines import Lines
-from vaultcast.llm.tables import written
+from vaultcast.llm.tables import broadcast_if_small, written
 from vaultcast.llm.text_arrays import NOT_SPACE, Sequence64, Texts, byte_sequence, byte_table, lists, map_texts, mix
 
 #: Fewest words of a document, and the largest percentage of them in repeated windows of so many words.
@@ -26,10 +26,13 @@ MIN_LINE_DOCUMENTS, MIN_LINE_SHARE = 20, 0.01
 #: A document is depleted if less than this share of its words is left without frequent lines.
 MIN_SHARE_LEFT = 0.3
 
+#: Documents with a smaller share of words outside shared lines are near copies of each other.
+MIN_OWN_SHARE = 0.15
+
 _SYMBOL = byte_table(lambda b: b in b"#*$%&|<>")
 _FIELDS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "lines array<long>, neighbours array<long>, line_words array<long>"
+    "content long, lines array<long>, line_words array<long>"
 )
 
 
@@ -39,7 +42,7 @@ def _in_text(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def measure(column: pa.Array) -> list[pa.Array]:
-    """Word, symbol and repetition counts of texts, and their distinct lines with a neighbouring line each."""
+    """Word, symbol and repetition counts of texts, and a hash of the text, and its distinct lines."""
     texts = Texts(column)
     is_word = NOT_SPACE[texts.bytes]
     starts, ends = texts.spans(is_word)
@@ -65,10 +68,6 @@ def measure(column: pa.Array) -> list[pa.Array]:
     is_new = np.zeros(len(exact), bool)
     is_new[np.unique(exact, return_index=True)[1]] = True
 
-    same_next = np.append(lines.rows[1:] == lines.rows[:-1], False)
-    same_last = np.insert(lines.rows[1:] == lines.rows[:-1], 0, False)[: len(lines.rows)]
-    same_next = same_next[: len(lines.rows)]
-    neighbours = np.where(same_next, np.roll(lines.hashes, -1), np.where(same_last, np.roll(lines.hashes, 1), 0))
     _, at, kind = np.unique(_in_text(lines.rows, lines.hashes), return_index=True, return_inverse=True)
     line_words = np.bincount(kind, lines.n_words, len(at)).astype(np.int64)
     order = np.argsort(at)
@@ -80,33 +79,52 @@ def measure(column: pa.Array) -> list[pa.Array]:
         pa.array(sums(_SYMBOL[texts.bytes])),
         pa.array(texts.per_text(lines.rows[~is_new])),
         pa.array(texts.per_text(rows[covered])),
+        pa.array(raw.hashes(texts.offsets[:-1], texts.offsets[1:]).view(np.int64)),
         lists(lines.hashes[at].view(np.int64), per_text),
-        lists(neighbours[at].view(np.int64), per_text),
         lists(line_words[order], per_text),
     ]
 
 
-def frequent_lines(measured: DataFrame) -> DataFrame:
-    """Frequent lines of each host: ``host`` and an array ``frequent`` of line hashes.
+def frequent_words(documents: DataFrame) -> DataFrame:
+    """Words in frequent lines for each text that has some: ``host``, ``text_hash`` and ``frequent_words``.
 
-    Copies of one document are no boilerplate: a line counts only if no single
-    neighbouring line stands beside it in more than half of the documents that have it.
+    Copies of one document are no boilerplate, so equal texts of a host count once. So do near
+    copies, which have hardly a word outside shared lines: those with the same longest shared line count as one.
     """
-    host = F.col("kept.source").alias("host")
-    sizes = measured.groupBy(host).agg(F.count("*").alias("host_documents"))
-    counts = (
-        measured.select(host, F.explode(F.arrays_zip("lines", "neighbours")).alias("line"))
-        .groupBy("host", "line.lines", "line.neighbours")
+    measured = map_texts(documents, measure, _FIELDS, ("source",)).select(
+        F.xxhash64("kept.source").alias("host"), "content", "n_words", "lines", "line_words"
+    )
+    lines = measured.select("host", "content", "n_words", F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
+    sizes = measured.groupBy("host").agg(F.count("*").alias("host_documents"))
+    shared = written(
+        lines.groupBy("host", F.col("line.lines").alias("shared"))
         .count()
-        .groupBy("host", "lines")
-        .agg(F.sum("count").alias("documents"), F.max("count").alias("alike"))
-        .filter((F.col("documents") >= MIN_LINE_DOCUMENTS) & (2 * F.col("alike") <= F.col("documents")))
+        .filter(F.col("count") >= MIN_LINE_DOCUMENTS)
+        .join(sizes, "host")
+        .filter(F.col("count") >= MIN_LINE_SHARE * F.col("host_documents"))
+        .select(F.col("host").alias("of"), "shared")
+    )
+    found = written(
+        lines.join(broadcast_if_small(shared), (F.col("host") == F.col("of")) & (F.col("line.lines") == F.col("shared")))
+        .groupBy("host", "content", "n_words")
+        .agg(F.collect_set(F.struct("line.line_words", "line.lines")).alias("found"))
+    )
+    words = F.aggregate("found", F.lit(0).cast("long"), lambda total, line: total + line["line_words"])
+    has_own_text = F.col("n_words") - words >= MIN_OWN_SHARE * F.col("n_words")
+    origin = F.when(has_own_text, F.col("content")).otherwise(F.array_max("found")["lines"])
+    placed = found.select("host", "content", origin.alias("origin"), F.explode("found").alias("line")).select(
+        "host", "content", "origin", "line.*"
+    )
+    frequent = written(
+        placed.groupBy("host", "lines")
+        .agg(F.countDistinct("origin").alias("documents"))
+        .filter(F.col("documents") >= MIN_LINE_DOCUMENTS)
+        .select("host", "lines")
     )
     return (
-        counts.join(sizes.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
-        .filter(F.col("documents") >= MIN_LINE_SHARE * F.col("host_documents"))
-        .groupBy("host")
-        .agg(F.collect_list("lines").alias("frequent"))
+        placed.join(broadcast_if_small(frequent), ["host", "lines"])
+        .groupBy("host", F.col("content").alias("text_hash"))
+        .agg(F.sum("line_words").alias("frequent_words"))
     )
 
 
@@ -118,25 +136,20 @@ def judge(documents: DataFrame, keep: tuple[str, ...] = ("doc_id", "source")) ->
     fails. Documents without a source form a host of their own.
     """
     measured = map_texts(documents, measure, _FIELDS, keep)
-    frequent = written(frequent_lines(map_texts(documents, measure, _FIELDS, ("source",))))
-    frequent_words = F.aggregate(
-        F.arrays_zip("lines", "line_words"),
-        F.lit(0).cast("long"),
-        lambda total, line: total
-        + F.when(F.array_contains("frequent", line["lines"]), line["line_words"]).otherwise(F.lit(0).cast("long")),
-    )
+    frequent = broadcast_if_small(written(frequent_words(documents)))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
     return (
-        measured.join(frequent, F.col("kept.source").eqNullSafe(F.col("host")), "left")
-        .withColumn(
-            "words_left",
-            F.col("n_words") - F.when(F.col("frequent").isNull(), F.lit(0)).otherwise(frequent_words),
+        measured.join(
+            frequent,
+            (F.xxhash64("kept.source") == F.col("host")) & (F.col("content") == F.col("text_hash")),
+            "left",
         )
+        .withColumn("words_left", F.col("n_words") - F.coalesce("frequent_words", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("passed", ~failed & (F.col("words_left") >= MIN_SHARE_LEFT * F.col("n_words")))
-        .drop("lines", "neighbours", "line_words", "host", "frequent")
+        .drop("content", "lines", "line_words", "host", "text_hash", "frequent_words")
     )
 
 
