@@ -25,3 +25,8 @@ def test_blocks_of_several_lines_are_boilerplate(spark):
 def test_copies_and_near_copies_are_no_boilerplate(spark):
     article = "\n".join(body(1000 + n, 15) for n in range(6))
     assert rejected(spark, [article] * 30 + [f"{article}\nprinted {n}" for n in range(30)]) == set()
+
+
+def test_boilerplate_counts_on_large_hosts(spark):
+    pages = ["\n".join([body(n, 5 if n < 3 else 60), *MENU]) for n in range(25)]
+    assert rejected(spark, pages + [body(n, 25) for n in range(25, 2600)]) == {0, 1, 2}

@@ -19,9 +19,8 @@ from vaultcast.llm.text_arrays import NOT_SPACE, Sequence64, Texts, byte_sequenc
 #: Fewest words of a document, and the largest percentage of them in repeated windows of so many words.
 MIN_WORDS, MAX_REPEATED_PERCENT, REPEAT_WINDOW = 20, 30, 8
 
-#: A line is frequent on a host if this many documents and this share of the host's documents have it.
-#: The share bounds the number of frequent lines of a host by its lines per document, whatever its size.
-MIN_LINE_DOCUMENTS, MIN_LINE_SHARE = 20, 0.01
+#: A line is frequent on a host if this many of its documents have it, whatever the host's size.
+MIN_LINE_DOCUMENTS = 20
 
 #: A document is depleted if less than this share of its words is left without frequent lines.
 MIN_SHARE_LEFT = 0.3
@@ -95,13 +94,10 @@ def frequent_words(documents: DataFrame) -> DataFrame:
         F.xxhash64("kept.source").alias("host"), "content", "n_words", "lines", "line_words"
     )
     lines = measured.select("host", "content", "n_words", F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
-    sizes = measured.groupBy("host").agg(F.count("*").alias("host_documents"))
     shared = written(
         lines.groupBy("host", F.col("line.lines").alias("shared"))
         .count()
         .filter(F.col("count") >= MIN_LINE_DOCUMENTS)
-        .join(sizes, "host")
-        .filter(F.col("count") >= MIN_LINE_SHARE * F.col("host_documents"))
         .select(F.col("host").alias("of"), "shared")
     )
     found = written(
