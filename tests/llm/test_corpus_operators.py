@@ -151,10 +151,23 @@ def test_widespread_lines_go(spark):
     rows += [(9, f"{prose(9, 40)}\nsubscribe  to our LETTER", "s9"), (10, "Subscribe to our letter", "s10"), (11, None, "s1")]
     stripped = line_dedup.strip_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     found = {row.doc_id: row.text for row in stripped.collect()}
-    expected = {n: text and re.sub(r"(?i)\nsubscribe +to our letter", "", text) for n, text, _ in rows}
+    expected = {n: text and re.sub(r"(?i)(^|\n)subscribe +to our letter", "", text) for n, text, _ in rows}
     assert found == expected
 
 
+def test_pages_of_boilerplate_lose_it_and_copied_articles_stay(spark):
+    """The pages are made up for the test."""
+    notice = "\n".join(" ".join(f"notice{line}x{n}" for n in range(12)) for line in range(3))
+    article = "\n".join(prose(300 + n, 20).replace("\n", " ") for n in range(8))
+    own = [" ".join(f"p{n}w{k}" for k in range(60 if n else 8)) for n in range(12)]
+    rows = [(n, f"{text}\n{notice}", f"s{n}") for n, text in enumerate(own)]
+    rows += [(20 + n, f"{article}\nSeen on s{n}", f"s{n}") for n in range(12)]
+    stripped = line_dedup.strip_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {row.doc_id: row.text for row in stripped.collect()} == {
+        n: own[n] if n < 20 else text for n, text, _ in rows
+    }
+
+
 def test_sentence_pieces_round_trip(spark, documents, texts):
     model = sentence_pieces.read_content(spark, sentence_pieces.default_model())
     encoded = sentence_pieces.encode_texts(documents, model)

@@ -22,9 +22,8 @@ MIN_SITES = 10
 #: Estimates within this share of the limit are replaced by exact counts: five standard errors of the sketch.
 NEAR_LIMIT = 0.1
 
-#: Text made of boilerplate up to this share loses those lines. Beyond it, the document is
-#: a copy of another one: it stays whole, and removing copies is left to near-duplicate search.
-MAX_SHARE_REMOVED = 0.5
+#: Documents with a smaller share of words outside widespread lines are near copies of each other.
+MIN_OWN_SHARE = 0.15
 
 
 def hash_lines(column: pa.Array) -> list[pa.Array]:
@@ -69,21 +68,40 @@ def strip_lines(documents: DataFrame, site: str = "source") -> DataFrame:
     All columns stay, with the new ``text``; ``removed_lines`` (an array of line numbers, from
     0) is added, in place of a column of that name. A null text stays null.
     Documents are told apart by id and text, so rows that repeat both are treated alike.
+    A text copied to many sites is no boilerplate: copies and near copies, which have hardly a
+    word outside widespread lines, count as one site if they have the same longest one.
     """
     identity = {"_id": F.coalesce("doc_id", F.lit(-1)), "_content": F.xxhash64("text")}
-    lines = map_texts(documents.withColumns(identity), hash_lines, _FIELDS, tuple(identity)).select(
-        "kept.*",
+    lines = map_texts(documents.withColumns(identity), hash_lines, _FIELDS, (*identity, site)).select(
+        *(f"kept.{name}" for name in identity),
+        F.xxhash64(f"kept.`{site}`").alias("_site"),
+        F.col(f"kept.`{site}`").isNotNull().alias("_has_site"),
         F.aggregate("words", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_words"),
         F.explode(F.arrays_zip("hashes", "numbers", "words")).alias("line"),
     )
     boilerplate = broadcast_if_small(written(widespread_lines(documents, site)))
-    words_removed = F.aggregate("found", F.lit(0).cast("long"), lambda total, line: total + line["words"])
-    found = written(
+    shared = written(
         lines.join(boilerplate, F.col("line.hashes") == F.col("boilerplate"))
-        .groupBy(*identity, "n_words")
-        .agg(F.collect_set(F.struct("line.numbers", "line.words")).alias("found"))
-        .filter(words_removed <= MAX_SHARE_REMOVED * F.col("n_words"))
-        .select(*identity, F.col("found.numbers").alias("_removed"))
+        .groupBy(*identity, "_site", "_has_site", "n_words")
+        .agg(F.collect_set(F.struct("line.words", "line.hashes", "line.numbers")).alias("shared"))
+    )
+    shared_words = F.aggregate("shared", F.lit(0).cast("long"), lambda total, line: total + line["words"])
+    has_own_text = F.col("n_words") - shared_words >= MIN_OWN_SHARE * F.col("n_words")
+    origin = F.when(has_own_text, F.col("_site")).otherwise(F.array_max("shared")["hashes"])
+    placed = shared.select(*identity, "_has_site", origin.alias("origin"), F.explode("shared").alias("line")).select(
+        *identity, "_has_site", "origin", "line.hashes", "line.numbers"
+    )
+    sure = written(
+        placed.filter("_has_site")
+        .groupBy("hashes")
+        .agg(F.countDistinct("origin").alias("sites"))
+        .filter(F.col("sites") >= MIN_SITES)
+        .select("hashes")
+    )
+    found = written(
+        placed.join(broadcast_if_small(sure), "hashes")
+        .groupBy(*identity)
+        .agg(F.collect_set("numbers").alias("_removed"))
     )
     left = F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains("_removed", number.cast("long")))
     return (
