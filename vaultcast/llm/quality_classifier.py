@@ -49,14 +49,14 @@ _LOUD = byte_table(lambda b: b in b"!?")
 
 def features(column: pa.Array) -> np.ndarray:
     """Matrix of the FEATURES of texts; all are 0 for an empty text."""
-    words, characters, symbols, repeated_lines, repeated, lines, *_ = measure(column)
-    words, characters, symbols, repeated_lines, repeated = (
-        counts.to_numpy().astype(float) for counts in (words, characters, symbols, repeated_lines, repeated)
-    )
+    measures = measure(column)
+    as_floats = lambda counts: counts.to_numpy().astype(float)
+    words, characters, symbols = map(as_floats, (measures.n_words, measures.word_chars, measures.n_symbols))
+    repeated_lines, repeated = as_floats(measures.n_dup_lines), as_floats(measures.n_repeat_words)
     texts = Texts(column)
     count = lambda table: np.diff(np.concatenate(([0], np.cumsum(table[texts.bytes])))[texts.offsets]).astype(float)
     some, letters = np.maximum(words, 1), np.maximum(count(NOT_SPACE), 1)
-    n_lines = np.diff(lines.offsets.to_numpy()) + repeated_lines
+    n_lines = np.diff(measures.lines.offsets.to_numpy()) + repeated_lines
     return np.column_stack(
         (
             np.log1p(words),

@@ -7,6 +7,8 @@ its host's boilerplate is taken away is rejected.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +37,25 @@ _FIELDS = (
 )
 
 
+class Measures(NamedTuple):
+    """The columns of _FIELDS for a run of texts, in that order."""
+
+    n_words: pa.Array
+    word_chars: pa.Array
+    n_symbols: pa.Array
+    n_dup_lines: pa.Array
+    n_repeat_words: pa.Array
+    content: pa.Array
+    lines: pa.ListArray
+    line_words: pa.ListArray
+
+
 def _in_text(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Hashes that also tell texts apart."""
     return mix(hashes ^ mix(rows.astype(np.uint64) + np.uint64(1)))
 
 
-def measure(column: pa.Array) -> list[pa.Array]:
+def measure(column: pa.Array) -> Measures:
     """Word, symbol and repetition counts of texts, and a hash of the text, and its distinct lines."""
     texts = Texts(column)
     is_word = NOT_SPACE[texts.bytes]
@@ -72,16 +87,16 @@ def measure(column: pa.Array) -> list[pa.Array]:
     order = np.argsort(at)
     at = at[order]
     per_text = texts.per_text(lines.rows[at])
-    return [
-        pa.array(texts.per_text(rows)),
-        pa.array(sums(character)),
-        pa.array(sums(_SYMBOL[texts.bytes])),
-        pa.array(texts.per_text(lines.rows[~is_new])),
-        pa.array(texts.per_text(rows[covered])),
-        pa.array(raw.hashes(texts.offsets[:-1], texts.offsets[1:]).view(np.int64)),
-        lists(lines.hashes[at].view(np.int64), per_text),
-        lists(line_words[order], per_text),
-    ]
+    return Measures(
+        n_words=pa.array(texts.per_text(rows)),
+        word_chars=pa.array(sums(character)),
+        n_symbols=pa.array(sums(_SYMBOL[texts.bytes])),
+        n_dup_lines=pa.array(texts.per_text(lines.rows[~is_new])),
+        n_repeat_words=pa.array(texts.per_text(rows[covered])),
+        content=pa.array(raw.hashes(texts.offsets[:-1], texts.offsets[1:]).view(np.int64)),
+        lines=lists(lines.hashes[at].view(np.int64), per_text),
+        line_words=lists(line_words[order], per_text),
+    )
 
 
 def frequent_words(documents: DataFrame) -> DataFrame:
