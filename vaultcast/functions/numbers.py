@@ -163,3 +163,22 @@ def _float_text_steps(source: str, t: str) -> list:
         },
         result,
     ]
+
+
+def exact_sums(columns: dict[str, Column]) -> dict[str, Column]:
+    """Aggregates for ``summed``: the sum of each column as a decimal part and what that leaves over.
+
+    Sums of doubles drift when values are added and taken away again. Their decimal parts don't: they are
+    exact up to twelve digits after the point. Huge numbers and further digits are summed as doubles.
+    """
+    parts = {}
+    for name, value in columns.items():
+        decimal = F.when(F.abs(value) < 1e15, value).cast("decimal(38, 12)")
+        parts[f"{name}_decimal"] = F.sum(F.coalesce(decimal, F.lit(0)).cast("decimal(38, 12)"))
+        parts[f"{name}_rest"] = F.sum(value - F.coalesce(decimal.cast("double"), F.lit(0.0)))
+    return parts
+
+
+def summed(name: str) -> Column:
+    """The sum whose parts ``exact_sums`` made."""
+    return F.col(f"{name}_decimal").cast("double") + F.col(f"{name}_rest")

@@ -72,9 +72,10 @@ def parsed_month() -> Column:
     return whole_number("cal_month_num", 1, 12)
 
 
-def typed_rows(rows: DataFrame) -> DataFrame:
-    """Type the nine source fields; unusable periods become null."""
+def typed_rows(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Type the nine source fields; unusable periods become null. Columns in ``keep`` come first, as they are."""
     return rows.select(
+        *(keep or []),
         parsed_year().alias("calendar_year"),
         parsed_month().alias("cal_month_num"),
         *[text_or_fallback(name, fallback).alias(name) for name, fallback in TEXT_FALLBACKS.items()],
@@ -129,9 +130,17 @@ def clean_sales(
     it, so repeated rows are merged map-side.  Hashing and dating run after the
     shuffle on the smaller, deduplicated rows.
     """
-    valid = typed_rows(require_columns(rows)).where(
-        F.col("calendar_year").isNotNull() & F.col("cal_month_num").isNotNull()
-    )
+    return stage_of(typed_rows(require_columns(rows)), load_ts, record_source)
+
+
+def has_period() -> Column:
+    """Whether a typed row has a usable year and month."""
+    return F.col("calendar_year").isNotNull() & F.col("cal_month_num").isNotNull()
+
+
+def stage_of(typed: DataFrame, load_ts: datetime, record_source: str = DEFAULT_RECORD_SOURCE) -> DataFrame:
+    """Stage table from current source rows that ``typed_rows`` has typed already."""
+    valid = typed.where(has_period())
     deduped = valid.groupBy(*SALE_KEY).agg(F.min("item_description").alias("item_description"))
     stage = with_hash_keys(with_period_date(deduped)).withColumns(
         {"load_dttm": load_ts_literal(load_ts), "record_source": F.lit(record_source)}
