@@ -10,14 +10,16 @@ feed by every report, so each report stands alone; the jobs in
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultcast.plans import incremental, jobs
-from vaultcast.operators import cleaning, features, forecast, marts, profiling, ranking, segments, vault
+from vaultcast.operators import cleaning, features, forecast, history, marts, profiling, ranking, segments, vault
 from vaultcast.sources import pages, storage
 from vaultcast.sources.feed import current_rows, read_feed, read_table, table_path
+from vaultcast.streaming import landing
 
 
 def landed_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -541,35 +543,47 @@ def validate_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly_refresh(spark, data_dir)
 
 
-# Incremental maintenance ------------------------------------------------------
+# Deliveries one after another --------------------------------------------------
 
 
-def _state_root(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A fresh state folder per run below the checkpoint folder."""
-    import uuid
-
+def _new_store_root(spark: SparkSession, job: str) -> str:
+    """A new folder for a table that a report builds up from nothing."""
     return f"{storage.checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def monthly_sales_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly mart as it was after each delivery run."""
+    return history.monthly_sales_as_known(read_feed(spark, data_dir))
+
+
 def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the feed batch by batch to an empty stage table; return the final stage."""
-    engine = incremental.IncrementalStage(spark, _state_root(spark, data_dir, "incremental_clean_load"))
-    incremental.apply_feed_by_batch(engine, read_feed(spark, data_dir))
-    return engine.stage()
+    """Apply all delivery runs in order to an empty stage table; return the final stage."""
+    store = incremental.StageStore(spark, _new_store_root(spark, "incremental_clean_load"))
+    incremental.apply_waiting_runs(store, read_feed(spark, data_dir))
+    return store.stage()
 
 
 def marts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the monthly mart batch by batch, rewriting touched months only."""
-    engine = incremental.IncrementalStage(
-        spark, _state_root(spark, data_dir, "marts_incremental_refresh"), keep_mart=True
-    )
-    incremental.apply_feed_by_batch(engine, read_feed(spark, data_dir))
-    return engine.monthly_mart()
+    """Apply all delivery runs in order, rewriting touched months only; return the monthly mart."""
+    store = incremental.StageStore(spark, _new_store_root(spark, "marts_incremental_refresh"))
+    incremental.apply_waiting_runs(store, read_feed(spark, data_dir))
+    return store.monthly_mart()
 
 
 def vault_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert-only vault load per batch; return the sales satellite."""
-    loader = incremental.InsertOnlyVault(spark, _state_root(spark, data_dir, "vault_incremental_load"))
-    return loader.run(read_feed(spark, data_dir)).select(
-        "sales_link_hk", "rtl_sales", "rtl_transfers", "whs_sales", "metrics_hashdiff", "load_dttm", "record_source"
-    )
+    """Load all delivery runs into an empty insert-only vault; return the satellite of sales."""
+    store = incremental.VaultStore(spark, _new_store_root(spark, "vault_incremental_load"))
+    store.load(read_feed(spark, data_dir))
+    return store.table("sat_sales_metrics")
+
+
+def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed feed as a stream into an empty stage table; return the final stage."""
+    store = incremental.StageStore(spark, _new_store_root(spark, "stream_clean_sales"))
+    return landing.catch_up(spark, table_path(data_dir, "sales_feed"), store).stage()
+
+
+def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed feed as a stream and keep the monthly mart up to date; return the final mart."""
+    store = incremental.StageStore(spark, _new_store_root(spark, "stream_monthly_sales"))
+    return landing.catch_up(spark, table_path(data_dir, "sales_feed"), store).monthly_mart()

@@ -166,6 +166,27 @@ def write_json_document(spark: SparkSession, path: str, payload: dict) -> str:
     return path
 
 
+def publish_document(spark: SparkSession, folder: str, number: int, payload: dict) -> None:
+    """Add a document to ``folder`` under a number. It appears whole or not at all."""
+    target = f"{folder}/{number:020}.json"
+    unfinished = write_json_document(spark, f"{folder}/.{uuid.uuid4().hex}", payload)
+    as_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = as_path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.rename(as_path(unfinished), as_path(target)):
+        raise FileExistsError(f"{target} was written by another job")
+
+
+def newest_document(spark: SparkSession, folder: str) -> dict | None:
+    """The document with the highest number in ``folder``, if any."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return None
+    names = sorted(entry.getPath().getName() for entry in files.listStatus(path))
+    finished = [name for name in names if not name.startswith(".")]
+    return read_json_document(spark, f"{folder}/{finished[-1]}") if finished else None
+
+
 def read_json_document(spark: SparkSession, path: str) -> dict:
     text = "\n".join(r.value for r in spark.read.text(path).collect())
     return json.loads(text)
