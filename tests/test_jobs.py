@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
-from vaultcast.operators import forecast, marts, vault
+from vaultcast.operators import cleaning, forecast, marts, vault
 from vaultcast.plans import jobs, queries
-from vaultcast.sources import live_api, pages
+from vaultcast.sources import live_api, pages, storage
 from vaultcast.sources.feed import SOURCE_FIELDS, read_table
 from vaultcast.sources.storage import Warehouse, read_csv
 
@@ -85,6 +86,55 @@ def test_the_latest_fetch_of_a_page_counts(spark, tmp_path):
         pages.extract_sales_pages(fetches(spark, rows))
 
 
+@pytest.mark.parametrize(
+    "body, failure",
+    [
+        ('{"supplier": "A"} {"supplier": "B"}', "invalid_json"),
+        ('[{"supplier": "A"}]]', "invalid_json"),
+        ('[{"supplier": "A"}], []', "invalid_json"),
+        ('{}, "end": 1, "x": {}', "invalid_json"),
+        ('[{"supplier": "A"},', "invalid_json"),
+        ("<html></html>", "invalid_json"),
+        ('{"error": "false"}', "error_payload"),
+        ('{"error": true, "message": "made up for the test"}', "error_payload"),
+        ('{"error": {"code": 1}}', "error_payload"),
+        ('{"error": false, "detail": {"error": "text"}}', None),
+        ('{"error": "", "supplier": "A"}', None),
+        (' [{"supplier": "A"}]\n', None),
+        ("[]", None),
+    ],
+)
+def test_page_bodies(spark, body, failure):
+    found = pages.page_fetch_failures(fetches(spark, [(1, 0, 1, 200, body)])).collect()
+    assert [row.failure for row in found] == ([failure] if failure else [])
+
+
+def test_a_changed_page_is_extracted_again(spark, tmp_path):
+    extract = lambda name: pages.resume_page_extract(
+        spark, fetches(spark, [(1, 0, 1, 200, json.dumps({"supplier": name}))]), f"file://{tmp_path}"
+    ).first()
+    assert [extract(name).supplier for name in "AAB"] == ["A", "A", "B"]
+
+
+def test_pages_keep_their_values_through_the_csv_extract(spark, warehouse):
+    """Texts that a CSV file could change, made up for the test."""
+    names = ["NA", "None", 'a "quoted", text', "back\\slash\\", "two\nlines", "cr\r\nlf\rcr", "Crémant 日本", '"', "'", "#x", "\\N", "a;b\tc"]
+    records = [
+        {"calendar_year": "2024", "cal_month_num": "01", "supplier": f"  {name} ", "item_code": "0020244", "item_type": name, "rtl_sales": "1.50"}
+        for name in names
+    ]
+    fetched = fetches(spark, [(1, 0, 1, 200, json.dumps(records + records[:2])), (2, 200, 1, 200, "[]")])
+    stage = jobs.pages_to_stage(warehouse, fetched, cleaning.DEFAULT_LOAD_TS)
+    direct = cleaning.clean_sales(pages.extract_sales_pages(fetched), cleaning.DEFAULT_LOAD_TS)
+    assert sorted(stage.collect()) == sorted(direct.collect())
+    assert {row.item_type for row in stage.collect()} == set(names)
+    extract = pages.extract_sales_pages(fetched)
+    path = storage.write_csv(extract, f"{warehouse.root}/values")
+    assert sorted(row.supplier for row in storage.read_csv(spark, path, extract.schema).collect()) == sorted(
+        f"  {name} " for name in names + names[:2]
+    )
+
+
 def test_live_source_reads_every_page_of_a_month(monkeypatch):
     """The service's answers are made up for the test."""
     records = [{"supplier": f"S{n}", "rtl_sales": "1.50"} for n in range(5)]

@@ -12,6 +12,7 @@ predicts exactly as the fitted one.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -399,6 +400,79 @@ def learning_curve(
     return spark.createDataFrame(rows, "train_rows bigint, sample string, mae double")
 
 
+def backtest_folds(periods: list, test_months: int = 4, folds: int = 3) -> list[list]:
+    """Blocks of months to test on, latest first. A block needs at least one month before it."""
+    periods = sorted(periods)
+    starts = [len(periods) - test_months * fold for fold in range(1, folds + 1)]
+    return [periods[start : start + test_months] for start in starts if start > 0]
+
+
+def forecast_backtest(
+    features: DataFrame,
+    columns: list[str],
+    test_months: int = 4,
+    folds: int = 3,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Errors of the forecast in past months, beside those of repeating the month before.
+
+    For each block of months the forest is fitted anew on all earlier rows, fill values and
+    categories included, so no tested month has a part in its own forecast. One row for each tested
+    month: ``period_date``, ``fold`` (1 is the latest block), ``train_rows``, ``test_rows``, ``mae``, ``rmse`` and ``naive_mae``.
+    """
+    blocks = backtest_folds([row.period_date for row in features.select("period_date").distinct().collect()], test_months, folds)
+    if not blocks:
+        raise ValueError("A backtest needs months before the tested ones")
+    actual, predicted = F.col(TARGET).cast("double"), F.col("predicted")
+    results = []
+    for fold, block in enumerate(blocks, 1):
+        train = features.where(F.col("period_date") < F.lit(block[0]))
+        fitted = fit_forecast(train, columns, settings)
+        tested = features.where(F.col("period_date").between(F.lit(block[0]), F.lit(block[-1])))
+        results.append(
+            predictions(fitted, tested, ["period_date", TARGET, "sales_lag_1"])
+            .groupBy("period_date")
+            .agg(
+                F.lit(fold).alias("fold"),
+                F.lit(train.count()).cast("long").alias("train_rows"),
+                F.count("*").alias("test_rows"),
+                F.avg(F.abs(actual - predicted)).alias("mae"),
+                F.sqrt(F.avg((actual - predicted) ** 2)).alias("rmse"),
+                F.avg(F.abs(actual - F.col("sales_lag_1"))).alias("naive_mae"),
+            )
+        )
+    return reduce(DataFrame.unionAll, results).orderBy("period_date")
+
+
+def item_forecast(forecast: DataFrame, stage: DataFrame, series: DataFrame, groups: DataFrame, months: int = 3) -> DataFrame:
+    """Split the forecast of each series over its items by their sales in its last ``months`` months.
+
+    ``series`` are the monthly series of the stage rows and ``groups`` their supplier groups. Months that a series skips
+    don't count. An item with negative sales gets nothing; if no item sold anything, all get the same share.
+    """
+    keys = ["item_type", "supplier_group"]
+    latest = Window.partitionBy(*keys).orderBy(F.col("period_date").desc())
+    recent = series.withColumn("_back", F.row_number().over(latest)).where(F.col("_back") <= months)
+    items = (
+        stage.join(groups.select("supplier", "supplier_group"), "supplier")
+        .join(recent.select(*keys, "period_date"), [*keys, "period_date"])
+        .groupBy(*keys, "item_code")
+        .agg(F.greatest(F.sum("rtl_sales"), F.lit(0.0)).alias("weight"))
+    )
+    # Totals are joined back, as one series may have most of the items.
+    totals = items.groupBy(*keys).agg(F.sum("weight").alias("total"), F.count("*").alias("items"))
+    share = F.when(F.col("total") > 0, F.try_divide("weight", "total")).otherwise(1 / F.col("items"))
+    return (
+        items.join(totals, keys)
+        .join(forecast.select(*keys, "period_date", "forecast_retail_sales"), keys)
+        .withColumn("share", share)
+        .select(
+            *keys, "item_code", "period_date", "share",
+            (F.col("share") * F.col("forecast_retail_sales")).alias("forecast_retail_sales"),
+        )
+    )
+
+
 def forecast_next_month(fitted: FittedForecast, next_rows: DataFrame) -> DataFrame:
     """Predicted next-month retail sales per series, floored at zero."""
     if next_rows.isEmpty():

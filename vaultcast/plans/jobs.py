@@ -8,6 +8,7 @@ it back, so the cleaning plan runs once per refresh.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vaultcast.operators import cleaning, features, forecast, marts, profiling, ranking, segments, vault
 from vaultcast.sources import pages, storage
-from vaultcast.sources.feed import current_rows, read_feed, read_table
+from vaultcast.sources.feed import SOURCE_SCHEMA, current_rows, read_feed, read_table
 from vaultcast.sources.storage import Warehouse, cut_lineage, export_csv, write_json_document
 
 STAGE_TABLE = "raw.sales_raw"
@@ -53,6 +54,33 @@ def extract_pages_job(warehouse: Warehouse, pages_df: DataFrame, start_year: int
     return written
 
 
+def pages_to_stage(
+    warehouse: Warehouse,
+    pages_df: DataFrame,
+    load_ts: datetime,
+    record_source: str = cleaning.DEFAULT_RECORD_SOURCE,
+    start_year: int = 2018,
+) -> DataFrame:
+    """Clean fetched pages by way of the raw CSV extract, which is kept for others to read.
+
+    The extract has no delivery times, so every record counts and repeated ones end as one row.
+    """
+    root = f"{export_root(warehouse)}/{uuid.uuid4().hex}"
+    extract = storage.write_csv(pages.extract_sales_pages(pages_df, start_year), f"{root}/sales_extract")
+    records = storage.read_csv(warehouse.spark, extract, SOURCE_SCHEMA)
+    warehouse.write(cleaning.clean_sales(records, load_ts, record_source), STAGE_TABLE)
+    stage = warehouse.read(STAGE_TABLE)
+    storage.write_csv(stage, f"{root}/sales_stage")
+    return stage
+
+
+def reconcile_vault(warehouse: Warehouse, stage: DataFrame, source_columns: DataFrame) -> DataFrame:
+    """Load the vault from the stage rows and set both side by side, month by month."""
+    load_data_vault(warehouse, stage, source_columns)
+    tables = {name: warehouse.read(f"dv.{name}") for name in vault.VAULT_COLUMNS}
+    return vault.vault_reconciliation(warehouse.read(STAGE_TABLE), tables)
+
+
 def clean_job(
     warehouse: Warehouse, current: DataFrame, load_ts: datetime, record_source: str = cleaning.DEFAULT_RECORD_SOURCE
 ) -> DataFrame:

@@ -33,6 +33,11 @@ def stage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def written_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stage table written once, for jobs that read it several times."""
+    return storage.written(stage_rows(spark, data_dir))
+
+
 # Cleaning and extraction checks ---------------------------------------------
 
 
@@ -139,11 +144,11 @@ def clipped_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.measure_box_stats(storage.cut_lineage(clipped_measures(spark, data_dir)))
+    return profiling.measure_box_stats(profiling.clipped_measures(written_stage(spark, data_dir)))
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.iqr_outliers(stage_rows(spark, data_dir))
+    return profiling.iqr_outliers(written_stage(spark, data_dir))
 
 
 def negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +181,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage profile; chart side outputs are exported below the warehouse."""
-    return jobs.eda_report(storage.Warehouse(spark), stage_rows(spark, data_dir), read_feed(spark, data_dir))
+    return jobs.eda_report(storage.Warehouse(spark), written_stage(spark, data_dir), read_feed(spark, data_dir))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,6 +330,20 @@ def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(warehouse.write(rows, "ml.sales_forecast"))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the forecast over the last year of months, each forecast from earlier ones only."""
+    run = forecast_run(spark, data_dir, fit=False)
+    return forecast.forecast_backtest(run.features, run.columns)
+
+
+def item_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's forecast for every item."""
+    run = forecast_run(spark, data_dir)
+    stage = written_stage(spark, data_dir)
+    expected = forecast.forecast_next_month(run.fitted, features.next_month_features(run.features))
+    return forecast.item_forecast(expected, stage, features.monthly_series(stage), features.supplier_group(stage))
+
+
 def forecast_by_item_type(spark: SparkSession, data_dir: str) -> DataFrame:
     run = forecast_run(spark, data_dir, fit=False)
     return forecast.forecast_by_item_type(forecast.stand_in_forecast(features.next_month_features(run.features)))
@@ -424,7 +443,7 @@ def item_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standardized(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    stage = stage_rows(spark, data_dir)
+    stage = written_stage(spark, data_dir)
     supplier_rows = storage.cut_lineage(segments.supplier_features(stage))
     inputs = segments.segmentation_inputs(supplier_rows, segments.item_type_shares(stage))
     return supplier_rows, storage.cut_lineage(segments.standardize_features(inputs))
@@ -439,6 +458,11 @@ def supplier_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.supplier_clusters(z, supplier_rows)
 
 
+def segment_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment of every supplier by complete year, with its last earlier one."""
+    return segments.segment_movement(written_stage(spark, data_dir))
+
+
 def _stand_in_members(spark: SparkSession, data_dir: str) -> DataFrame:
     supplier_rows = storage.cut_lineage(segments.supplier_features(stage_rows(spark, data_dir)))
     clusters = storage.cut_lineage(segments.stand_in_clusters(supplier_rows))
@@ -478,6 +502,12 @@ def extract_sales_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.extract_pages_job(storage.Warehouse(spark), read_table(spark, data_dir, "feed_pages"))
 
 
+def pages_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the recorded page fetches by way of a CSV extract."""
+    pages_df = read_table(spark, data_dir, "feed_pages")
+    return jobs.pages_to_stage(storage.Warehouse(spark), pages_df, cleaning.DEFAULT_LOAD_TS)
+
+
 def page_fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.page_fetch_failures(read_table(spark, data_dir, "feed_pages"))
 
@@ -511,8 +541,15 @@ def load_data_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vault_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales of the vault beside the stage rows it was loaded from."""
+    return jobs.reconcile_vault(
+        storage.Warehouse(spark), stage_rows(spark, data_dir), read_table(spark, data_dir, "source_columns")
+    )
+
+
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.build_marts(storage.Warehouse(spark), stage_rows(spark, data_dir))
+    return jobs.build_marts(storage.Warehouse(spark), written_stage(spark, data_dir))
 
 
 def train_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -530,7 +567,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.segment_suppliers(storage.Warehouse(spark), stage_rows(spark, data_dir))
+    return jobs.segment_suppliers(storage.Warehouse(spark), written_stage(spark, data_dir))
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed feed with its declared schema; fails, naming them, if source fields are missing."""
     path = table_path(data_dir, "sales_feed")
     present = set(spark.read.parquet(path).columns)
-    missing = [field for field in FEED_SCHEMA.names if field not in present]
+    missing = sorted(set(FEED_SCHEMA.names) - present)
     if missing:
         raise ValueError(f"Missing source fields: {', '.join(missing)}")
     return spark.read.schema(FEED_SCHEMA).parquet(path)

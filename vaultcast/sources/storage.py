@@ -50,6 +50,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read again, column by column as needed."""
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Warehouse:
     """Catalog tables below ``root``, each with one folder for every version."""
 
@@ -135,11 +142,26 @@ def export_csv(df: DataFrame, path: str, order_by: list | None = None) -> str:
     return path
 
 
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write a new folder of headed CSV files, one for each partition, that keep every text as it is.
+
+    All values are quoted, so white space, quotes, line breaks and texts like ``NA`` survive.
+    Null becomes an empty text.
+    """
+    df.write.csv(
+        path, header=True, quoteAll=True, escape='"', emptyValue="", nullValue="", lineSep="\n",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
+    return path
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a headed CSV with a declared schema (no type inference)."""
+    """Read headed CSV files with a declared schema (no type inference). Quoted values may hold line breaks."""
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -204,6 +226,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _path_exists(spark, path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the cluster file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(files.exists(found) and files.getFileStatus(found).isDirectory())
+
 
 __all__ = [
     "Warehouse",
