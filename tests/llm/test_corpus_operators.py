@@ -51,31 +51,35 @@ def lower(text: str | None) -> str:
     return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
 
 
-def test_near_duplicates(documents, texts):
+@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
+def test_near_duplicates(documents, texts, size, percent):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
-        return {tuple(words[n : n + 4]) for n in range(max(1, len(words) - 3))} if words else set()
+        return {tuple(words[n : n + size]) for n in range(max(1, len(words) - size + 1))} if words else set()
 
     sets = [shingles(text) for text in texts]
     group = list(range(len(sets)))
     for _ in sets:
         for a, own in enumerate(sets):
             for b, other in enumerate(sets[:a]):
-                if own and 100 * len(own & other) >= 85 * len(own | other):
+                if own and 100 * len(own & other) >= percent * len(own | other):
                     group[a] = group[b] = min(group[a], group[b])
-    found = {row.doc_id: (row.n_shingles, row.component_id) for row in shingle_join.group_near_duplicates(documents).collect()}
+    grouped = shingle_join.group_near_duplicates(documents, shingle_join.Likeness(size, percent))
+    found = {row.doc_id: (row.n_shingles, row.component_id) for row in grouped.collect()}
     assert found == {n: (len(sets[n]), group[n]) for n in range(len(sets))}
 
 
-@pytest.mark.parametrize("paired", [5, 100])
-def test_near_duplicates_of_a_template(spark, monkeypatch, paired):
+@pytest.mark.parametrize("comparisons", [20, 10_000])
+def test_near_duplicates_of_a_template(spark, monkeypatch, comparisons):
     """Only texts with the same last word but one are linked, although all share most of their words."""
-    monkeypatch.setattr(shingle_join, "PAIRED_MEMBERS", paired)
+    monkeypatch.setattr(shingle_join, "GROUP_COMPARISONS", comparisons)
     rows = []
     for family in range(20):
         stem = " ".join(f"w{family}x{n}" for n in range(23))
         rows += [(100 * family + n, f"{stem} kind{n % 25} item{n}") for n in range(100)]
-    found = shingle_join.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = shingle_join.group_near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string"), shingle_join.Likeness(4, 85)
+    ).collect()
     assert {row.doc_id: row.component_id for row in found} == {n: n // 100 * 100 + n % 100 % 25 for n, _ in rows}
 
 

@@ -11,12 +11,13 @@ Candidates are then compared shingle by shingle.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from vaultcast.llm.components import connect
 from vaultcast.llm.tables import broadcast_if_small, written
@@ -29,47 +30,25 @@ from vaultcast.llm.text_arrays import (
     map_texts,
     mix,
     shingle_hashes,
-    slices,
 )
 
-#: Words in a shingle, and the smallest share of common shingles of a link, in percent.
-SHINGLE, MIN_PERCENT = 4, 85
-
 #: Growth of the size bands. A document meets its own band, and the next one if it may link into it.
 BAND_GROWTH = 1.5
 
-#: Turns in which the members of a word's group are compared with a hub.
+#: Turns in which every document is compared with one hub.
 TURNS = 3
 
-#: Members of a group whose pairs are compared one by one. Larger groups are split first.
-PAIRED_MEMBERS = 100
+#: Comparisons in a group that are made one by one. Groups that need more are split first.
+GROUP_COMPARISONS = 10_000
 
 #: Members compared with one copy of their hub's shingles.
 SALT_ROWS = 256
 
+#: 64-bit words of the sketch that rules out pairs before their shingles are compared.
+BIT_WORDS = 8
 
-def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of all texts, in order of text and hash, and their number for each text."""
-    texts = Texts(column)
-    starts, ends = texts.spans(NOT_SPACE[texts.bytes])
-    rows = texts.rows(starts)
-    words = byte_sequence(LOWER[texts.bytes]).hashes(starts, ends)
-    hashes = shingle_hashes(words, SHINGLE)
-    inside = rows[: len(hashes)] == rows[SHINGLE - 1 :] if len(hashes) else np.zeros(0, bool)
-    n_words = texts.per_text(rows)
-    short = np.flatnonzero((n_words > 0) & (n_words < SHINGLE))
-    first = np.searchsorted(rows, short)
-    whole = np.zeros(len(short), np.uint64)
-    for shift in range(SHINGLE - 1):
-        there = shift < n_words[short]
-        whole[there] = mix(whole[there] + words[first[there] + shift] + np.uint64(shift + 1))
-    owners = np.concatenate((rows[: len(hashes)][inside], short))
-    hashes = np.concatenate((hashes[inside], whole))
-    order = np.lexsort((hashes, owners))
-    owners, hashes = owners[order], hashes[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (owners[1:] != owners[:-1]) | (hashes[1:] != hashes[:-1])
-    return hashes[new], np.bincount(owners[new], minlength=len(texts)).astype(np.int64)
+#: Shingle sets that a task remembers, to pass over copies.
+REMEMBERED = 200_000
 
 
 def _sum_in_runs(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -78,10 +57,9 @@ def _sum_in_runs(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return sums[ends] - sums[ends - counts]
 
 
-def identify(column: pa.Array) -> list[pa.Array]:
-    """Size of each text's shingle set and a hash that equal sets share."""
-    hashes, counts = shingle_sets(column)
-    return [pa.array(counts), pa.array(mix(_sum_in_runs(mix(hashes), counts)).view(np.int64))]
+def _set_ids(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash for each shingle set that only equal sets share."""
+    return mix(_sum_in_runs(mix(hashes), counts)).view(np.int64)
 
 
 def band_tops() -> np.ndarray:
@@ -92,63 +70,121 @@ def band_tops() -> np.ndarray:
     return np.array(tops)
 
 
-def differences(top: np.ndarray) -> np.ndarray:
-    """Most shingles that may differ between linked sets of up to ``top`` shingles."""
-    return (100 - MIN_PERCENT) * 2 * top // (100 + MIN_PERCENT)
-
-
-def sketch_words(column: pa.Array) -> list[pa.Array]:
-    """Hash of each text's shingle set, and the words of its parity sketch as join keys.
+@dataclass(frozen=True)
+class Likeness:
+    """What links two documents: ``percent`` of their united shingles of ``words`` words are common."""
+
+    words: int = 5
+    percent: int = 80
+
+    def shingle_sets(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct shingle hashes of all texts, in order of text and hash, and their number for each text."""
+        texts = Texts(column)
+        starts, ends = texts.spans(NOT_SPACE[texts.bytes])
+        rows = texts.rows(starts)
+        words = byte_sequence(LOWER[texts.bytes]).hashes(starts, ends)
+        hashes = shingle_hashes(words, self.words)
+        inside = rows[: len(hashes)] == rows[self.words - 1 :] if len(hashes) else np.zeros(0, bool)
+        n_words = texts.per_text(rows)
+        short = np.flatnonzero((n_words > 0) & (n_words < self.words))
+        first = np.searchsorted(rows, short)
+        whole = np.zeros(len(short), np.uint64)
+        for shift in range(self.words - 1):
+            there = shift < n_words[short]
+            whole[there] = mix(whole[there] + words[first[there] + shift] + np.uint64(shift + 1))
+        owners = np.concatenate((rows[: len(hashes)][inside], short))
+        hashes = np.concatenate((hashes[inside], whole))
+        order = np.lexsort((hashes, owners))
+        owners, hashes = owners[order], hashes[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = (owners[1:] != owners[:-1]) | (hashes[1:] != hashes[:-1])
+        return hashes[new], np.bincount(owners[new], minlength=len(texts)).astype(np.int64)
+
+    def identify(self, column: pa.Array) -> list[pa.Array]:
+        """Size of each text's shingle set and a hash that equal sets share."""
+        hashes, counts = self.shingle_sets(column)
+        return [pa.array(counts), pa.array(_set_ids(hashes, counts))]
+
+    def describe(self, column: pa.Array) -> list[pa.Array]:
+        """Each text's set hash, its shingle hashes in ascending order, and a sketch of BIT_WORDS numbers.
+
+        Every shingle flips one bit of the sketch, so two sketches never differ in more bits than their sets
+        in shingles.
+        """
+        hashes, counts = self.shingle_sets(column)
+        bit = mix(hashes) % np.uint64(64 * BIT_WORDS)
+        cell = np.repeat(np.arange(len(counts)), counts) * (64 * BIT_WORDS) + bit.astype(np.int64)
+        odd = np.bincount(cell, minlength=len(counts) * 64 * BIT_WORDS) & 1
+        bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
+        return [
+            pa.array(_set_ids(hashes, counts)),
+            lists(hashes.view(np.int64), counts),
+            lists(bits, np.full(len(counts), BIT_WORDS)),
+        ]
+
+    def differences(self, top: np.ndarray) -> np.ndarray:
+        """Most shingles that may differ between linked sets of up to ``top`` shingles."""
+        return (100 - self.percent) * 2 * top // (100 + self.percent)
+
+    def may_link(self, a: str, b: str) -> F.Column:
+        """Whether the sizes and sketches of two rows of ``describe``, with those aliases, allow a link."""
+        differing = reduce(
+            F.Column.__add__,
+            (F.bit_count(F.col(f"{a}.bits")[n].bitwiseXOR(F.col(f"{b}.bits")[n])) for n in range(BIT_WORDS)),
+        )
+        sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
+        return (100 * F.least(*sizes) >= self.percent * F.greatest(*sizes)) & (
+            (100 + self.percent) * differing <= (100 - self.percent) * (sizes[0] + sizes[1])
+        )
 
-    Parts without shingles are equal in many documents and give no key. Spare parts make
-    up for them; a set that has more empty parts than that gives keys for those, too.
-    """
-    hashes, counts = shingle_sets(column)
-    tops = band_tops()
-    owner = np.repeat(np.arange(len(counts)), counts)
-    own_band = np.searchsorted(tops, counts)
-    keys, owners = [], []
-    for step in (0, 1):
-        band = own_band + step
-        takes_part = counts > 0
-        if step:
-            takes_part &= 100 * counts >= MIN_PERCENT * (tops[own_band] + 1)
-        allowed = differences(tops[band])
-        spare = np.where(allowed > 0, 2 + allowed // 10, 0)
-        parts = allowed + 1 + spare
-        chosen = takes_part[owner]
-        who, values = owner[chosen], hashes[chosen]
-        offsets = np.concatenate(([0], np.cumsum(np.where(takes_part, parts, 0))))
-        total = int(offsets[-1])
-        cell = offsets[who] + (mix(values) % parts[who].astype(np.uint64)).astype(np.int64)
-        order = np.argsort(cell, kind="stable")
-        cell, values = cell[order], values[order]
-        heads = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1]))) if len(cell) else np.zeros(0, int)
-        words = np.zeros(total, np.uint64)
-        if len(heads):
-            words[cell[heads]] = np.bitwise_xor.reduceat(values, heads)
-        of = np.repeat(np.arange(len(counts)), np.where(takes_part, parts, 0))
-        empty = np.ones(total, bool)
-        empty[cell[heads]] = False
-        many_empty = np.bincount(of, empty, len(counts)) > spare
-        used = ~empty | many_empty[of]
-        number = np.arange(total) - offsets[of]
-        label = (band[of] * (1 << 40) + number).astype(np.uint64)
-        keys.append(mix(words ^ mix(label))[used])
-        owners.append(of[used])
-    owners = np.concatenate(owners)
-    order = np.argsort(owners, kind="stable")
-    per_text = np.bincount(owners, minlength=len(counts))
-    return [
-        pa.array(mix(_sum_in_runs(mix(hashes), counts)).view(np.int64)),
-        lists(np.concatenate(keys)[order].view(np.int64), per_text),
-    ]
-
-
-def list_shingles(column: pa.Array) -> list[pa.Array]:
-    """Each text's set hash and its shingle hashes in ascending order."""
-    hashes, counts = shingle_sets(column)
-    return [identify(column)[1], lists(hashes.view(np.int64), counts)]
+    def are_linked(self) -> F.Column:
+        return 100 * F.col("common") >= self.percent * F.col("together")
+
+    def sketch_words(self, column: pa.Array, seen: set[int]) -> list[pa.Array]:
+        """Hash of each text's shingle set, and words of its parity sketch as join keys.
+
+        There are spare parts, so linked sets have more than that many words in common. Each set can
+        therefore leave out as many of its words, if all sets choose by one order. Words of the fewest
+        shingles go first, as unrelated texts share those most easily. Sets in ``seen`` get no keys.
+        """
+        hashes, counts = self.shingle_sets(column)
+        ids = _set_ids(hashes, counts)
+        if len(seen) > REMEMBERED:
+            seen.clear()
+        new = np.zeros(len(ids), bool)
+        new[np.unique(ids, return_index=True)[1]] = True
+        new &= np.array([number not in seen for number in ids.tolist()], bool) & (counts > 0)
+        seen.update(ids[new].tolist())
+        tops = band_tops()
+        owner = np.repeat(np.arange(len(counts)), counts)
+        own_band = np.searchsorted(tops, counts)
+        keys, owners = [], []
+        for step in (0, 1):
+            band = own_band + step
+            takes_part = new & (100 * counts >= self.percent * (tops[own_band] + 1)) if step else new
+            allowed = self.differences(tops[band])
+            spare = np.where(allowed > 0, 2 + allowed // 10, 0)
+            parts = np.where(takes_part, allowed + 1 + spare, 0)
+            chosen = takes_part[owner]
+            who, values = owner[chosen], hashes[chosen]
+            offsets = np.concatenate(([0], np.cumsum(parts)))
+            total = int(offsets[-1])
+            cell = offsets[who] + (mix(values) % parts[who].astype(np.uint64)).astype(np.int64)
+            words = np.zeros(total, np.uint64)
+            np.bitwise_xor.at(words, cell, values)
+            of = np.repeat(np.arange(len(counts)), parts)
+            number = np.arange(total) - offsets[of]
+            word = mix(words ^ mix((band[of] * (1 << 40) + number).astype(np.uint64)))
+            order = np.lexsort((word, np.bincount(cell, minlength=total), of))
+            kept = order[number >= spare[of]]
+            keys.append(word[kept])
+            owners.append(of[kept])
+        owners = np.concatenate(owners)
+        order = np.argsort(owners, kind="stable")
+        return [
+            pa.array(ids),
+            lists(np.concatenate(keys)[order].view(np.int64), np.bincount(owners, minlength=len(counts))),
+        ]
 
 
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,52 +229,66 @@ def compare_with_hubs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _unsettled(pieces: DataFrame) -> DataFrame:
-    """Groups whose members belong to several pieces: ``word``, ``member``, ``piece`` and the number ``members``.
+    """Groups whose members belong to several pieces: ``word``, ``member``, ``piece``, and of the group ``members`` and ``main``.
 
-    Equal groups appear once.
+    ``main`` is the group's largest piece, and ``comparisons`` those between its other members and all. Equal groups appear once.
     """
+    parts = pieces.groupBy("word", "piece").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("member")).alias("content"))
     groups = (
-        pieces.groupBy("word")
+        parts.groupBy("word")
         .agg(
-            F.min("piece").alias("least"),
-            F.max("piece").alias("most"),
-            F.count("*").alias("members"),
-            F.bit_xor(F.xxhash64("member")).alias("content"),
+            F.count("*").alias("parts"),
+            F.sum("size").alias("members"),
+            F.max(F.struct("size", "piece")).alias("main"),
+            F.bit_xor("content").alias("content"),
         )
-        .filter("least < most")
+        .filter("parts > 1")
         .groupBy("members", "content")
-        .agg(F.min("word").alias("word"))
-        .select("word", "members")
+        .agg(F.min(F.struct("word", "main")).alias("group"))
+        .select("group.word", "members", ((F.col("members") - F.col("group.main.size")) * F.col("members")).alias("comparisons"), F.col("group.main.piece").alias("main"))
     )
     return written(pieces.join(written(groups), "word"))
 
 
-def split_groups(pieces: DataFrame, sets: DataFrame) -> DataFrame:
+def split_groups(pieces: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Links that join the pieces of each group, as pairs ``a``, ``b``; none is missed.
 
-    Small groups are compared pair by pair, large ones are split. The shingles of more than half of a group are its common text, and each member has
-    some differences from it. Two members without a common difference differ in the sum of
-    theirs, so they link only if both link to the member closest to the common text. Other links
+    In most groups few members are left outside the largest piece. They are compared with all others whose
+    sizes and sketches allow a link. Other groups are split. The shingles of more than half of a group are its
+    common text, and each member has some differences from it. Two members without a common difference differ
+    in the sum of theirs, so they link only if both link to the member closest to the common text. Other links
     need a common difference, which at most half of the group has: those members form the
     next, smaller groups. Of a member's differences, a linked one lacks no more than its size
     allows, so one more than that, in the order of their hashes, are enough to meet.
     """
+    percent = likeness.percent
+    sketches = sets.select(F.col("set_id").alias("member"), F.size("shingles").alias("size"), "bits")
     links = pairs = None
     while True:
         groups = _unsettled(pieces)
-        small = groups.filter(F.col("members") <= PAIRED_MEMBERS)
-        other = small.select("word", F.col("member").alias("hub"), F.col("piece").alias("hub_piece"))
+        small = groups.filter(F.col("comparisons") <= GROUP_COMPARISONS).join(sketches, "member")
         met = written(
-            small.join(other, "word").filter("hub < member and hub_piece <> piece").select("hub", "member").distinct()
+            small.filter("piece <> main")
+            .alias("a")
+            .join(small.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.piece") != F.col("b.piece")) & likeness.may_link("a", "b"))
+            .select(F.least("a.member", "b.member").alias("hub"), F.greatest("a.member", "b.member").alias("member"))
+            .distinct()
         )
         pairs = met if pairs is None else pairs.unionAll(met)
-        large = groups.filter(F.col("members") > PAIRED_MEMBERS)
+        large = groups.filter(F.col("comparisons") > GROUP_COMPARISONS).select("word", "member", "piece", "members")
         if large.isEmpty():
-            compared = compare_with_hubs(pairs.distinct(), sets)
-            alike = compared.filter(100 * F.col("common") >= MIN_PERCENT * F.col("together"))
-            found = alike.select(F.col("hub").alias("a"), F.col("member").alias("b"))
+            found = (
+                compare_with_hubs(pairs.distinct(), sets)
+                .filter(likeness.are_linked())
+                .select(F.col("hub").alias("a"), F.col("member").alias("b"))
+            )
             return found if links is None else links.unionAll(found)
-        members = written(large.join(sets, F.col("set_id") == F.col("member")).drop("set_id"))
+        # Rows that repeat an id may repeat their sets.
+        members = written(
+            large.join(sets.drop("bits"), F.col("set_id") == F.col("member"))
+            .drop("set_id")
+            .dropDuplicates(["word", "member"])
+        )
         common = (
             members.select("word", "members", F.explode("shingles").alias("shingle"))
             .groupBy("word", "members", "shingle")
@@ -258,11 +308,11 @@ def split_groups(pieces: DataFrame, sets: DataFrame) -> DataFrame:
                 "word",
                 "member",
                 "piece",
-                ((100 + MIN_PERCENT) * F.size("differences") - (100 - MIN_PERCENT) * F.size("shingles")).alias("excess"),
+                ((100 + percent) * F.size("differences") - (100 - percent) * F.size("shingles")).alias("excess"),
                 F.slice(
                     F.array_sort("differences"),
                     F.lit(1),
-                    F.floor((100 - MIN_PERCENT) * F.size("shingles") / MIN_PERCENT).cast("int") + 1,
+                    F.floor((100 - percent) * F.size("shingles") / percent).cast("int") + 1,
                 ).alias("differences"),
             )
         )
@@ -285,18 +335,19 @@ def split_groups(pieces: DataFrame, sets: DataFrame) -> DataFrame:
         )
 
 
-def find_links(documents: DataFrame, identified: DataFrame) -> DataFrame:
+def find_links(documents: DataFrame, identified: DataFrame, likeness: Likeness) -> DataFrame:
     """Links between different shingle sets: pairs ``a``, ``b`` of set hashes.
 
-    Every set that shares a sketch word with others is compared with one hub, so the
-    work is in proportion to the rows. The next hub of a group is the set most
-    like the last one, which leads to the text that the others were copied from. Sets
-    tied to the same hub need no comparison with each other. Groups that the hubs leave
-    in several pieces are settled by what sets them apart from their common text.
+    Sets that share a sketch word form a group, and the least of them is its hub. In each turn a
+    set is compared with one hub at most, so the work is in proportion to the rows. The next
+    hub is the set most like the last one, which leads to the text that the others were copied
+    from. Sets tied to the same hub need no comparison with each other. What the hubs leave
+    in several pieces is settled group by group.
     """
-    keys = map_texts(documents, sketch_words, "set_id long, words array<long>").select(
-        "set_id", F.explode("words").alias("word")
-    )
+    seen: set[int] = set()
+    keys = map_texts(
+        documents, lambda column: likeness.sketch_words(column, seen), "set_id long, words array<long>"
+    ).select("set_id", F.explode("words").alias("word"))
     group = Window.partitionBy("word")
     shared = written(
         keys.select("word", "set_id", F.min("set_id").over(group).alias("hub"), F.max("set_id").over(group).alias("top"))
@@ -313,49 +364,44 @@ def find_links(documents: DataFrame, identified: DataFrame) -> DataFrame:
     sets = written(
         map_texts(
             documents.join(broadcast_if_small(written(sources)), "doc_id", "left_semi"),
-            list_shingles,
-            "set_id long, shingles array<long>",
-        ).select("set_id", "shingles")
+            likeness.describe,
+            "set_id long, shingles array<long>, bits array<long>",
+        ).select("set_id", "shingles", "bits")
     )
-    links, groups = None, shared
+    links = None
+    pairs = shared.filter("hub <> member").groupBy("member").agg(F.min("hub").alias("hub"))
     for turn in range(TURNS):
-        pairs = groups.filter("hub <> member").select("hub", "member").distinct()
-        compared = written(compare_with_hubs(pairs, sets)).withColumn(
-            "linked", 100 * F.col("common") >= MIN_PERCENT * F.col("together")
-        )
+        compared = written(compare_with_hubs(pairs, sets)).withColumn("linked", likeness.are_linked())
         found = compared.filter("linked").select(F.col("hub").alias("a"), F.col("member").alias("b"))
         links = found if links is None else links.unionAll(found)
-        if turn == TURNS - 1:
-            break
-        judged = groups.join(compared, ["hub", "member"])
-        nearest = judged.groupBy("word").agg(
-            F.max_by(F.struct("member", "linked"), F.struct(F.col("common") / F.col("together"), "member")).alias("next")
+        nearest = compared.groupBy("hub").agg(
+            F.max_by("member", F.struct(F.col("common") / F.col("together"), "member")).alias("next")
         )
-        groups = written(
-            judged.join(nearest, "word")
-            .filter(~(F.col("linked") & F.col("next.linked")))
-            .select("word", "member", F.col("next.member").alias("hub"))
+        pairs = written(
+            compared.filter("not linked").join(nearest, "hub").select("member", F.col("next").alias("hub")).filter("hub <> member")
         )
     tied = written(connect(links))
-    pieces = (
-        shared.filter("hub <> member")
-        .join(tied, F.col("member") == F.col("node"), "left")
-        .select("word", "member", F.coalesce("component", "member").alias("piece"))
+    pieces = shared.join(tied, F.col("member") == F.col("node"), "left").select(
+        "word", "member", F.coalesce("component", "member").alias("piece")
+    )
+    return tied.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(
+        split_groups(pieces, sets, likeness)
     )
-    return tied.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(split_groups(pieces, sets))
 
 
-def group_near_duplicates(documents: DataFrame) -> DataFrame:
+def group_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Group documents linked directly or through others.
 
-    Two documents link if they have at least MIN_PERCENT of their united word shingles in
-    common. Result: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of the
-    group. A null text or one without words stands alone. Copies are compared once.
+    Result: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of the
+    group. A null text or one without words stands alone, and one without an id is only linked to its copies. Copies are
+    compared once. An empty table gives no rows.
     """
     identified = written(
-        map_texts(documents, identify, "n_shingles long, set_id long").select("kept.doc_id", "n_shingles", "set_id")
+        map_texts(documents, likeness.identify, "n_shingles long, set_id long").select(
+            "kept.doc_id", "n_shingles", "set_id"
+        )
     )
-    tied = connect(find_links(documents, identified))
+    tied = connect(find_links(documents, identified, likeness))
     placed = identified.join(tied, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")
     )
@@ -368,11 +414,15 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-duplicate group of every document of the folder: ``doc_id``, ``n_shingles``, ``component_id``."""
-    return group_near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Groups of nearly equal documents of the folder: ``doc_id``, ``n_shingles``, ``component_id``.
+
+    Links are stricter than usual: 85 % of the shingles of four words.
+    """
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return group_near_duplicates(documents, Likeness(words=4, percent=85))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without near duplicates of a smaller id, with all their columns."""
     copies = group_near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(broadcast_if_small(written(copies)), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(broadcast_if_small(written(copies)), "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns))
