@@ -250,6 +250,19 @@ def _unsettled(pieces: DataFrame) -> DataFrame:
     return written(pieces.join(written(groups), "word"))
 
 
+def merge_groups(pieces: DataFrame) -> DataFrame:
+    """Unsettled groups with a member in common as one group, so that no pair meets in more than one."""
+    groups = _unsettled(pieces)
+    first = groups.groupBy("word").agg(F.min("member").alias("a"))
+    merged = connect(groups.join(first, "word").select("a", F.col("member").alias("b")).distinct())
+    return written(
+        groups.select("member", "piece")
+        .distinct()
+        .join(merged, F.col("member") == F.col("node"))
+        .select(F.col("component").alias("word"), "member", "piece")
+    )
+
+
 def split_groups(pieces: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Links that join the pieces of each group, as pairs ``a``, ``b``; none is missed.
 
@@ -385,7 +398,7 @@ def find_links(documents: DataFrame, identified: DataFrame, likeness: Likeness)
         "word", "member", F.coalesce("component", "member").alias("piece")
     )
     return tied.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(
-        split_groups(pieces, sets, likeness)
+        split_groups(merge_groups(pieces), sets, likeness)
     )
 
 
