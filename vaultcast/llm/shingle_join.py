@@ -229,38 +229,37 @@ def compare_with_hubs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _unsettled(pieces: DataFrame) -> DataFrame:
-    """Groups whose members belong to several pieces: ``word``, ``member``, ``piece``, and of the group ``members`` and ``main``.
+    """Members of groups that lie in several pieces: ``word``, ``member``, ``piece``, ``members``, ``main`` and ``comparisons``.
 
-    ``main`` is the group's largest piece, and ``comparisons`` those between its other members and all. Equal groups appear once.
+    ``members`` is the size of the group, ``main`` its largest piece, and ``comparisons`` those of the other
+    members with all. Equal groups appear once.
     """
-    parts = pieces.groupBy("word", "piece").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("member")).alias("content"))
-    groups = (
-        parts.groupBy("word")
-        .agg(
-            F.count("*").alias("parts"),
-            F.sum("size").alias("members"),
-            F.max(F.struct("size", "piece")).alias("main"),
-            F.bit_xor("content").alias("content"),
+    group, part = Window.partitionBy("word"), Window.partitionBy("word", "piece")
+    return (
+        pieces.withColumn("size", F.count("*").over(part))
+        .select(
+            "member",
+            "piece",
+            F.count("*").over(group).alias("members"),
+            F.max(F.struct("size", "piece")).over(group).alias("main"),
+            F.bit_xor(F.xxhash64("member")).over(group).alias("content"),
+        )
+        .filter(F.col("main.size") < F.col("members"))
+        .select(
+            F.xxhash64("members", "content").alias("word"),
+            "member",
+            "piece",
+            "members",
+            F.col("main.piece").alias("main"),
+            ((F.col("members") - F.col("main.size")) * F.col("members")).alias("comparisons"),
         )
-        .filter("parts > 1")
-        .groupBy("members", "content")
-        .agg(F.min(F.struct("word", "main")).alias("group"))
-        .select("group.word", "members", ((F.col("members") - F.col("group.main.size")) * F.col("members")).alias("comparisons"), F.col("group.main.piece").alias("main"))
+        .distinct()
     )
-    return written(pieces.join(written(groups), "word"))
 
 
 def merge_groups(pieces: DataFrame) -> DataFrame:
-    """Unsettled groups with a member in common as one group, so that no pair meets in more than one."""
-    groups = _unsettled(pieces)
-    first = groups.groupBy("word").agg(F.min("member").alias("a"))
-    merged = connect(groups.join(first, "word").select("a", F.col("member").alias("b")).distinct())
-    return written(
-        groups.select("member", "piece")
-        .distinct()
-        .join(merged, F.col("member") == F.col("node"))
-        .select(F.col("component").alias("word"), "member", "piece")
-    )
+    """Unsettled groups with the same largest piece as one group: texts in one family share many words."""
+    return written(_unsettled(pieces).select(F.col("main").alias("word"), "member", "piece").distinct())
 
 
 def split_groups(pieces: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -278,7 +277,7 @@ def split_groups(pieces: DataFrame, sets: DataFrame, likeness: Likeness) -> Data
     sketches = sets.select(F.col("set_id").alias("member"), F.size("shingles").alias("size"), "bits")
     links = pairs = None
     while True:
-        groups = _unsettled(pieces)
+        groups = written(_unsettled(pieces))
         small = groups.filter(F.col("comparisons") <= GROUP_COMPARISONS).join(sketches, "member")
         met = written(
             small.filter("piece <> main")
