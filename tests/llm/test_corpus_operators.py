@@ -69,7 +69,7 @@ def test_near_duplicates(documents, texts, size, percent):
     assert found == {n: (len(sets[n]), group[n]) for n in range(len(sets))}
 
 
-@pytest.mark.parametrize("comparisons", [20, 10_000])
+@pytest.mark.parametrize("comparisons", [20, 10_000_000])
 def test_near_duplicates_of_a_template(spark, monkeypatch, comparisons):
     """Only texts with the same last word but one are linked, although all share most of their words."""
     monkeypatch.setattr(shingle_join, "GROUP_COMPARISONS", comparisons)

@@ -38,8 +38,8 @@ BAND_GROWTH = 1.5
 #: Turns in which every document is compared with one hub.
 TURNS = 3
 
-#: Comparisons in a group that are made one by one. Groups that need more are split first.
-GROUP_COMPARISONS = 10_000
+#: Sketches that one task compares for a group, which takes seconds. Groups that need more are split first.
+GROUP_COMPARISONS = 10_000_000
 
 #: Members compared with one copy of their hub's shingles.
 SALT_ROWS = 256
