@@ -150,7 +150,9 @@ def test_host_boilerplate_depletes_documents(spark):
     assert judged.filter("words_left = n_words").count() == 0
 
 
-def test_widespread_lines_go(spark):
+@pytest.mark.parametrize("known_lines", [0, 500_000])
+def test_widespread_lines_go(spark, monkeypatch, known_lines):
+    monkeypatch.setattr(line_dedup, "SMALL_ROWS", known_lines)
     rows = [(n, f"{prose(n, 30)}\nSubscribe to our letter\n{prose(100 + n, 30)}\nNine sites only", f"s{n}") for n in range(9)]
     rows += [(9, f"{prose(9, 40)}\nsubscribe  to our LETTER", "s9"), (10, "Subscribe to our letter", "s10"), (11, None, "s1")]
     stripped = line_dedup.strip_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultcast.llm.lines import Lines
-from vaultcast.llm.tables import broadcast_if_small, written
+from vaultcast.llm.tables import SMALL_ROWS, broadcast_if_small, written
 from vaultcast.llm.text_arrays import Texts, lists, map_texts
 
 #: A line is boilerplate if at least this many sites have it.
@@ -98,11 +98,9 @@ def strip_lines(documents: DataFrame, site: str = "source") -> DataFrame:
         .filter(F.col("sites") >= MIN_SITES)
         .select("hashes")
     )
-    found = written(
-        placed.join(broadcast_if_small(sure), "hashes")
-        .groupBy(*identity)
-        .agg(F.collect_set("numbers").alias("_removed"))
-    )
+    if sure.count() <= SMALL_ROWS:
+        return _strip_known(documents, sorted(row.hashes for row in sure.collect()))
+    found = written(placed.join(sure, "hashes").groupBy(*identity).agg(F.collect_set("numbers").alias("_removed")))
     left = F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains("_removed", number.cast("long")))
     return (
         documents.drop("removed_lines")
@@ -114,6 +112,28 @@ def strip_lines(documents: DataFrame, site: str = "source") -> DataFrame:
     )
 
 
+def _strip_known(documents: DataFrame, boilerplate: list[int]) -> DataFrame:
+    """``documents`` without the lines of these hashes. The list goes to the texts, so no text is shuffled."""
+    columns = [name for name in documents.columns if name != "removed_lines"]
+    shared = documents.sparkSession.sparkContext.broadcast(np.array(boilerplate, np.int64))
+
+    def apply(column: pa.Array) -> list[pa.Array]:
+        lines = Lines(Texts(column))
+        gone = np.isin(lines.hashes.view(np.int64), shared.value)
+        rows, numbers = lines.rows[gone], lines.numbers[gone].astype(np.int64)
+        removed = lists(numbers, np.bincount(rows, minlength=len(column)))
+        texts = column.to_pylist()
+        for row in np.unique(rows).tolist():
+            without = set(removed[row].as_py())
+            texts[row] = "\n".join([line for n, line in enumerate(texts[row].split("\n")) if n not in without])
+        return [pa.array(texts, pa.string()), removed]
+
+    stripped = map_texts(documents, apply, "text string, removed_lines array<long>", tuple(columns))
+    return stripped.select(
+        *(F.col("text") if name == "text" else F.col("kept")[name].alias(name) for name in columns), "removed_lines"
+    )
+
+
 def line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document of the folder without boilerplate: ``doc_id``, ``text`` and ``removed_lines``."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
@@ -122,4 +142,4 @@ def line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents with their columns, without boilerplate lines; ``n_chars`` follows the new text."""
-    return strip_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return strip_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(*(f"`{name}`" for name in docs.columns))
