@@ -41,7 +41,9 @@ def test_backtest_fits_on_earlier_months_only(stage):
     table = features.feature_table(features.monthly_series(stage)).cache()
     columns = ["sales_lag_1", "item_type", "month_sin"]
     settings = forecast.ForestSettings(estimators=3, max_depth=3)
-    result = forecast.forecast_backtest(table, columns, test_months=2, folds=2, settings=settings).collect()
+    result = forecast.forecast_backtest(
+        forecast.backtest_predictions(table, columns, test_months=2, folds=2, settings=settings)
+    ).collect()
     rows = table.collect()
     periods = sorted({row.period_date for row in rows})
     assert [row.period_date for row in result] == periods[-4:] and [row.fold for row in result] == [2, 2, 1, 1]
@@ -56,7 +58,7 @@ def test_backtest_fits_on_earlier_months_only(stage):
     last = forecast.predictions(fitted, table.where(F.col("period_date") == F.lit(periods[-1])), ["retail_sales"])
     assert math.isclose(last.agg(F.avg(F.abs(F.col("retail_sales") - F.col("predicted")))).first()[0], result[-1].mae)
     with pytest.raises(ValueError, match="months before"):
-        forecast.forecast_backtest(table, columns, test_months=40)
+        forecast.backtest_predictions(table, columns, test_months=40)
 
 
 def test_item_forecasts_add_up(stage):

@@ -323,6 +323,11 @@ FROM (
 """
 
 
+def month_sql() -> str:
+    """A DuckDB expression for the month start of a landed row, null where its period is unusable."""
+    return f"make_date({_sql_whole('calendar_year', *YEAR_RANGE)}, {_sql_whole('cal_month_num', 1, 12)}, 1)"
+
+
 def over_stage(select_sql: str) -> str:
     """A DuckDB statement that reads the stage rows as ``stage``."""
     return f"WITH stage AS ({CLEAN_SALES_SQL}) {select_sql}"

@@ -407,41 +407,82 @@ def backtest_folds(periods: list, test_months: int = 4, folds: int = 3) -> list[
     return [periods[start : start + test_months] for start in starts if start > 0]
 
 
-def forecast_backtest(
+def backtest_predictions(
     features: DataFrame,
     columns: list[str],
     test_months: int = 4,
     folds: int = 3,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Errors of the forecast in past months, beside those of repeating the month before.
+    """Predictions for the feature rows of past months, each from a forest fitted on earlier rows only.
 
-    For each block of months the forest is fitted anew on all earlier rows, fill values and
-    categories included, so no tested month has a part in its own forecast. One row for each tested
-    month: ``period_date``, ``fold`` (1 is the latest block), ``train_rows``, ``test_rows``, ``mae``, ``rmse`` and ``naive_mae``.
+    For each block of months the forest is fitted anew, fill values and categories included, so no tested
+    month has a part in its own forecast. Result: the keys, ``retail_sales``, ``sales_lag_1``, ``predicted``, ``fold`` (1 is
+    the latest block) and ``train_rows``.
     """
     blocks = backtest_folds([row.period_date for row in features.select("period_date").distinct().collect()], test_months, folds)
     if not blocks:
         raise ValueError("A backtest needs months before the tested ones")
-    actual, predicted = F.col(TARGET).cast("double"), F.col("predicted")
     results = []
     for fold, block in enumerate(blocks, 1):
         train = features.where(F.col("period_date") < F.lit(block[0]))
         fitted = fit_forecast(train, columns, settings)
         tested = features.where(F.col("period_date").between(F.lit(block[0]), F.lit(block[-1])))
         results.append(
-            predictions(fitted, tested, ["period_date", TARGET, "sales_lag_1"])
-            .groupBy("period_date")
-            .agg(
-                F.lit(fold).alias("fold"),
-                F.lit(train.count()).cast("long").alias("train_rows"),
-                F.count("*").alias("test_rows"),
-                F.avg(F.abs(actual - predicted)).alias("mae"),
-                F.sqrt(F.avg((actual - predicted) ** 2)).alias("rmse"),
-                F.avg(F.abs(actual - F.col("sales_lag_1"))).alias("naive_mae"),
+            predictions(fitted, tested, [*KEYS, TARGET, "sales_lag_1"]).withColumns(
+                {"fold": F.lit(fold), "train_rows": F.lit(train.count()).cast("long")}
             )
         )
-    return reduce(DataFrame.unionAll, results).orderBy("period_date")
+    return reduce(DataFrame.unionAll, results)
+
+
+def forecast_backtest(tested: DataFrame) -> DataFrame:
+    """Errors of the forecast in past months, beside those of repeating the month before.
+
+    ``tested`` are rows of ``backtest_predictions``. One row for each tested month: ``period_date``, ``fold``,
+    ``train_rows``, ``test_rows``, ``mae``, ``rmse`` and ``naive_mae``.
+    """
+    actual, predicted = F.col(TARGET).cast("double"), F.col("predicted")
+    return (
+        tested.groupBy("period_date", "fold", "train_rows")
+        .agg(
+            F.count("*").alias("test_rows"),
+            F.avg(F.abs(actual - predicted)).alias("mae"),
+            F.sqrt(F.avg((actual - predicted) ** 2)).alias("rmse"),
+            F.avg(F.abs(actual - F.col("sales_lag_1"))).alias("naive_mae"),
+        )
+        .orderBy("period_date")
+    )
+
+
+def forecast_range(forecast: DataFrame, tested: DataFrame, coverage: float = 0.8) -> DataFrame:
+    """Every forecast with a range that held for at least the ``coverage`` share of past months.
+
+    ``tested`` are rows of ``backtest_predictions``. The margin is the smallest past error of the series that this share of
+    its errors doesn't exceed; a series that was never tested takes that of all series.
+    """
+    series = ["item_type", "supplier_group"]
+    errors = tested.select(*series, F.abs(F.col(TARGET) - F.greatest("predicted", F.lit(0.0))).alias("error"))
+    reaching = F.min(F.when(F.col("part") >= coverage, F.col("error")))
+    own = (
+        errors.withColumn("part", F.cume_dist().over(Window.partitionBy(*series).orderBy("error")))
+        .groupBy(*series)
+        .agg(F.count("*").alias("tested_months"), reaching.alias("own_margin"))
+    )
+    common = errors.agg(F.expr(f"percentile_disc({coverage}) WITHIN GROUP (ORDER BY error)").alias("common_margin"))
+    amount, margin = F.col("forecast_retail_sales"), F.col("margin")
+    return (
+        forecast.join(own, series, "left")
+        .crossJoin(F.broadcast(common))
+        .withColumn("margin", F.coalesce("own_margin", "common_margin"))
+        .select(
+            *series, "period_date", "forecast_retail_sales",
+            F.coalesce("tested_months", F.lit(0)).cast("long").alias("tested_months"),
+            "margin",
+            F.greatest(amount - margin, F.lit(0.0)).alias("lower_sales"),
+            (amount + margin).alias("upper_sales"),
+        )
+    )
 
 
 def item_forecast(forecast: DataFrame, stage: DataFrame, series: DataFrame, groups: DataFrame, months: int = 3) -> DataFrame:

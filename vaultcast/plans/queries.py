@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultcast.plans import incremental, jobs
-from vaultcast.operators import cleaning, features, forecast, history, marts, profiling, ranking, segments, vault
+from vaultcast.operators import assortment, cleaning, features, forecast, history, marts, profiling, ranking, segments, vault
 from vaultcast.sources import pages, storage
 from vaultcast.sources.feed import current_rows, read_feed, read_table, table_path
 from vaultcast.streaming import landing
@@ -82,6 +82,29 @@ def period_capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.period_capped_sample(stage_rows(spark, data_dir))
 
 
+# Items over time ----------------------------------------------------------------
+
+
+def conform_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales with one spelling for each supplier, item and type."""
+    return assortment.conform_sales(written_stage(spark, data_dir))
+
+
+def explain_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's change in retail sales from year to year, by items added, dropped and kept."""
+    return assortment.explain_sales_change(storage.written(conform_sales(spark, data_dir)))
+
+
+def range_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items classed A, B or C by their part in the last year's retail sales."""
+    return assortment.range_review(storage.written(assortment.item_sales(written_stage(spark, data_dir))))
+
+
+def store_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock of every item in the stores, month by month."""
+    return assortment.store_stock(stage_rows(spark, data_dir))
+
+
 # Data Vault -------------------------------------------------------------------
 
 
@@ -333,7 +356,15 @@ def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the forecast over the last year of months, each forecast from earlier ones only."""
     run = forecast_run(spark, data_dir, fit=False)
-    return forecast.forecast_backtest(run.features, run.columns)
+    return forecast.forecast_backtest(forecast.backtest_predictions(run.features, run.columns))
+
+
+def forecast_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's forecast with a range as wide as its errors in past months."""
+    run = forecast_run(spark, data_dir)
+    tested = storage.written(forecast.backtest_predictions(run.features, run.columns))
+    expected = forecast.forecast_next_month(run.fitted, features.next_month_features(run.features))
+    return forecast.forecast_range(expected, tested)
 
 
 def item_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -593,6 +624,11 @@ def monthly_sales_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.monthly_sales_as_known(read_feed(spark, data_dir))
 
 
+def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, changed and late rows of each delivery run."""
+    return history.delivery_report(read_feed(spark, data_dir))
+
+
 def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all delivery runs in order to an empty stage table; return the final stage."""
     store = incremental.StageStore(spark, _new_store_root(spark, "incremental_clean_load"))
