@@ -123,6 +123,10 @@ def test_decontamination_in_several_passes(spark, documents, texts, monkeypatch)
     usual = {row.kept.doc_id: row[1:] for row in decontamination.find_hits(documents, benchmark).collect()}
     monkeypatch.setattr(decontamination, "PASS_BYTES", 10)
     assert {row.kept.doc_id: row[1:] for row in decontamination.find_hits(documents, benchmark).collect()} == usual
+    # Rows that share an id and the number of words stay apart, and repeated rows stay.
+    rows = [(1, texts[9]), (1, texts[9]), (1, texts[9][::-1]), (None, None), (None, None)]
+    found = decontamination.find_hits(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted(len(row["items"]) for row in found) == [0, 0, 0, 2, 2]
 
 
 def test_quality_measures(documents, texts):
@@ -174,6 +178,19 @@ def test_pages_of_boilerplate_lose_it_and_copied_articles_stay(spark):
     }
 
 
+@pytest.mark.parametrize("known_lines", [0, 500_000])
+def test_short_pages_with_one_menu_lose_it(spark, monkeypatch, known_lines):
+    """Columns named like those of the join stay."""
+    monkeypatch.setattr(line_dedup, "SMALL_ROWS", known_lines)
+    menu = " ".join(f"menu{n}" for n in range(40))
+    rows = [(n, f"{' '.join(f'p{n}w{k}' for k in range(5))}\n{menu}", f"s{n}", n, "x") for n in range(50)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, _id int, _content string")
+    found = line_dedup.strip_lines(table).collect()
+    assert {row.doc_id: (row.text, row._id, row._content) for row in found} == {
+        n: (text.split("\n")[0], n, "x") for n, text, *_ in rows
+    }
+
+
 def test_sentence_pieces_round_trip(spark, documents, texts):
     model = sentence_pieces.read_content(spark, sentence_pieces.default_model())
     encoded = sentence_pieces.encode_texts(documents, model)
@@ -206,6 +223,29 @@ def test_licences(spark):
     assert {row.doc_id for row in rows} == {0, 2}
 
 
+PARAGRAPHS = {
+    "MIT": ["The above copyright notice and", 'THE SOFTWARE IS PROVIDED "AS IS"'],
+    "Apache-2.0": ["You may obtain a copy", "Unless required by", "See the License for"],
+    "GPL-2.0": ["This program is distributed"],
+    "GPL-3.0": ["This program is distributed"],
+    "LGPL-3.0": ["This library is distributed"],
+    "BSD-3-Clause": ["1. ", "2. ", "3. ", "THIS SOFTWARE IS"],
+}
+
+
+@pytest.mark.parametrize("licence", PARAGRAPHS)
+def test_licence_texts_in_paragraphs(spark, licence):
+    """Each licence stands in its usual layout between paragraphs of another kind."""
+    text = re.sub(r"\s+", " ", max(licence_scan.LICENCES[licence], key=len))
+    for start in PARAGRAPHS[licence]:
+        assert start in text
+        text = text.replace(f" {start}", f"\n\n{start}", 1)
+    around = [prose(n, 60).replace("\n", " ") for n in range(2)]
+    table = spark.createDataFrame([(1, "\n\n".join([around[0], text, around[1]]))], "doc_id long, text string")
+    best = max(licence_scan.find_licences(table).collect(), key=lambda row: (row.similarity, len(row.passage)))
+    assert (best.licence, best.similarity, best.passage) == (licence, 1.0, text)
+
+
 def test_training_order(spark, documents, texts, tmp_path, monkeypatch):
     monkeypatch.setattr(training_order, "SHARD", 7)
     ranks = (training_order.os.path.join(training_order.os.environ["TOKENIZER_DIR"], training_order.RANK_FILE))

@@ -30,3 +30,7 @@ def test_copies_and_near_copies_are_no_boilerplate(spark):
 def test_boilerplate_counts_on_large_hosts(spark):
     pages = ["\n".join([body(n, 5 if n < 3 else 60), *MENU]) for n in range(25)]
     assert rejected(spark, pages + [body(n, 25) for n in range(25, 2600)]) == {0, 1, 2}
+
+
+def test_short_pages_with_one_menu_are_boilerplate(spark):
+    assert len(rejected(spark, ["\n".join([body(n, 5), *MENU]) for n in range(100)])) == 100

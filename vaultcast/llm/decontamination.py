@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,7 +106,7 @@ def find_hits(documents: DataFrame, benchmark: DataFrame, keep: tuple[str, ...]
     word positions) and ``items`` (sorted ids). A null or empty text has no words. Rows
     of the benchmark without words match nothing; a missing item id counts as ''.
     A benchmark of more than PASS_BYTES takes one pass over the documents for each such
-    block; the passes meet by document id and text, where repeated rows become one.
+    block; their results meet by the kept columns and the text, and every row stays.
     """
     context = documents.sparkSession.sparkContext
 
@@ -116,7 +117,7 @@ def find_hits(documents: DataFrame, benchmark: DataFrame, keep: tuple[str, ...]
         def apply(texts: pa.Array) -> list[pa.Array]:
             if not built:
                 built.append(build_searches(shared.value))
-            counts, hits, items = [], [], []
+            counts, hits, items, contents = [], [], [], []
             for text in texts.cast(pa.large_binary()).to_pylist():
                 words = words_of(text or b"")
                 hit, found = set(), set()
@@ -125,21 +126,35 @@ def find_hits(documents: DataFrame, benchmark: DataFrame, keep: tuple[str, ...]
                         hit.update(range(start, start + search.length))
                         found |= names
                 counts.append(len(words))
+                contents.append(xxhash.xxh3_128_digest(text or b""))
                 hits.append(sorted(hit))
                 items.append(sorted({name.split(":", 1)[1] for name in found}))
             return [
                 pa.array(counts, pa.int64()),
                 pa.array(hits, pa.list_(pa.int64())),
                 pa.array(items, pa.list_(pa.string())),
+                pa.array(contents, pa.binary()),
             ]
 
-        return map_texts(documents, apply, "n_words long, hits array<long>, items array<string>", keep)
-
-    passes = [one_pass(block) for block in benchmark_blocks(benchmark)]
-    if len(passes) == 1:
-        return passes[0]
-    union = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-    return reduce(DataFrame.unionAll, passes).groupBy("kept", "n_words").agg(union("hits"), union("items"))
+        return map_texts(documents, apply, "n_words long, hits array<long>, items array<string>, content binary", keep)
+
+    blocks = benchmark_blocks(benchmark)
+    first, others = one_pass(next(blocks)), [one_pass(block) for block in blocks]
+    if not others:
+        return first.drop("content")
+    # Rows that repeat all kept columns and the text have the same hits: they meet as one row and part again.
+    passes = [
+        first.withColumn("copies", F.lit(1)),
+        *(found.filter(F.size("hits") > 0).withColumn("copies", F.lit(0)) for found in others),
+    ]
+    union = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
+    return (
+        reduce(DataFrame.unionAll, passes)
+        .groupBy("kept", "n_words", "content")
+        .agg(union("hits"), union("items"), F.sum("copies").alias("copies"))
+        .select("kept", "n_words", "hits", "items", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+        .drop("col")
+    )
 
 
 def is_contaminated() -> F.Column:

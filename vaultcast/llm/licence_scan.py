@@ -1,7 +1,7 @@
 """Find licence texts and notices in documents.
 
-Lines and paragraphs are compared with licence templates by the Dice coefficient of their
-distinct word pairs. Two texts of very different size can't be alike, so each
+Lines, paragraphs and runs of paragraphs are compared with licence templates by the Dice coefficient
+of their distinct word pairs. Two texts of very different size can't be alike, so each
 passage meets only the templates whose size allows the least similarity asked for.
 """
 
@@ -15,6 +15,9 @@ from vaultcast.llm.licence_templates import LICENCES
 #: Least Dice coefficient of a match.
 MIN_SIMILARITY = 0.85
 
+#: Most paragraphs of a licence text in its usual layout: BSD-3-Clause has three numbered ones between two others.
+MAX_PARAGRAPHS = 5
+
 
 def words(text: str | Column) -> Column:
     """Words of a text in lower case, without punctuation."""
@@ -42,24 +45,75 @@ def template_table(spark: SparkSession, licences: dict[str, list[str]]) -> DataF
     return templates.select("licence", "template", F.explode(sizes).alias("size"))
 
 
+def licence_pairs(templates: DataFrame) -> Column:
+    """All word pairs of the templates as a literal. They are as many as the licences have words."""
+    pairs = templates.select(F.explode("template").alias("pair")).distinct().collect()
+    return F.array(*(F.lit(row.pair) for row in pairs)).cast("array<long>")
+
+
+def paragraph_runs(parts: str) -> Column:
+    """Runs of two and more neighbouring paragraphs that begin and end with licence text.
+
+    A paragraph whose pairs are strange to all licences but for less than half of MIN_SIMILARITY only
+    lowers the similarity of a run that begins or ends with it, so the run without it is the one to compare.
+    """
+    count = F.size(parts)
+    ends = lambda first, length: F.get(parts, first)["licensed"] & F.get(parts, first + length - 1)["licensed"]
+
+    def runs(length: int) -> Column:
+        starts = F.when(count >= length, F.sequence(F.lit(0), count - length)).otherwise(F.array().cast("array<int>"))
+        return F.transform(
+            F.filter(starts, lambda first: ends(first, length)), lambda first: F.slice(parts, first + 1, length)
+        )
+
+    return F.when(
+        F.exists(parts, lambda part: part["licensed"]), F.concat(*(runs(n) for n in range(2, MAX_PARAGRAPHS + 1)))
+    )
+
+
 def find_licences(documents: DataFrame, licences: dict[str, list[str]] = LICENCES) -> DataFrame:
     """Licence passages of all documents: ``doc_id``, ``passage``, ``licence`` and ``similarity``.
 
-    Passages are the lines of a text and its paragraphs of several lines. Each appears once for
+    Passages are the lines of a text, its paragraphs, and runs of up to MAX_PARAGRAPHS paragraphs. Each appears once for
     a document, with the most similar licence; of equally similar ones, the first by name.
-    Documents without text, or with none that is like a template, give no row.
+    Documents without text, or with none that is like a template, give no row. Rows that repeat an id count as one
+    document. An empty table gives no rows.
     """
     templates = template_table(documents.sparkSession, licences)
-    paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda part: F.contains(part, F.lit("\n")))
+    known = licence_pairs(templates)
     # Each step works on the array of the last one, so that no expression is evaluated twice.
-    split = F.transform(
-        F.concat(F.split("text", "\n"), paragraphs),
-        lambda passage: F.struct(passage.alias("passage"), words(passage).alias("words")),
+    split = lambda passages: F.transform(passages, lambda text: F.struct(text.alias("passage"), words(text).alias("words")))
+    paired = lambda parts: F.transform(
+        parts, lambda part: F.struct(part["passage"].alias("passage"), part["words"].alias("words"), word_pairs(part["words"]).alias("pairs"))
+    )
+    licensed = lambda part: 2 * F.size(F.array_intersect(part["pairs"], known)) >= MIN_SIMILARITY * F.size(part["pairs"])
+    paragraphs = (
+        documents.select("doc_id", F.split("text", r"\n\s*\n").alias("texts"))
+        .select(
+            "doc_id",
+            paired(split("texts")).alias("parts"),
+            paired(
+                split(F.flatten(F.transform(F.filter("texts", lambda text: F.contains(text, F.lit("\n"))), lambda text: F.split(text, "\n"))))
+            ).alias("lines"),
+        )
+        .select(
+            "doc_id",
+            "lines",
+            F.transform("parts", lambda part: part.withField("licensed", (F.size(part["pairs"]) > 0) & licensed(part))).alias("parts"),
+        )
     )
-    paired = F.transform(split, lambda part: F.struct(part["passage"], word_pairs(part["words"]).alias("pairs")))
-    passages = documents.select("doc_id", F.explode(paired).alias("part")).select(
-        "doc_id", "part.passage", "part.pairs", F.size("part.pairs").alias("size")
+    joined = F.transform(
+        paragraph_runs("parts"),
+        lambda run: F.struct(
+            F.array_join(F.transform(run, lambda part: part["passage"]), "\n\n").alias("passage"),
+            F.flatten(F.transform(run, lambda part: part["words"])).alias("words"),
+        ),
     )
+    short = lambda parts: F.transform(parts, lambda part: F.struct(part["passage"].alias("passage"), part["pairs"].alias("pairs")))
+    none = F.array().cast("array<struct<passage:string,pairs:array<bigint>>>")
+    passages = paragraphs.select(
+        "doc_id", F.explode(F.concat(short("lines"), short("parts"), F.coalesce(short(paired(joined)), none))).alias("part")
+    ).select("doc_id", "part.passage", "part.pairs", F.size("part.pairs").alias("size"))
     similarity = 2 * F.size(F.array_intersect("pairs", "template")) / (F.col("size") + F.size("template"))
     return (
         passages.join(F.broadcast(templates), "size")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultcast.llm.lines import Lines
+from vaultcast.llm.lines import Lines, is_copy
 from vaultcast.llm.tables import SMALL_ROWS, broadcast_if_small, written
 from vaultcast.llm.text_arrays import Texts, lists, map_texts
 
@@ -22,9 +22,6 @@ MIN_SITES = 10
 #: Estimates within this share of the limit are replaced by exact counts: five standard errors of the sketch.
 NEAR_LIMIT = 0.1
 
-#: Documents with a smaller share of words outside widespread lines are near copies of each other.
-MIN_OWN_SHARE = 0.15
-
 
 def hash_lines(column: pa.Array) -> list[pa.Array]:
     """Hash, number and words of every line that has a word."""
@@ -68,8 +65,8 @@ def strip_lines(documents: DataFrame, site: str = "source") -> DataFrame:
     All columns stay, with the new ``text``; ``removed_lines`` (an array of line numbers, from
     0) is added, in place of a column of that name. A null text stays null.
     Documents are told apart by id and text, so rows that repeat both are treated alike.
-    A text copied to many sites is no boilerplate: copies and near copies, which have hardly a
-    word outside widespread lines, count as one site if they have the same longest one.
+    A text copied to many sites is no boilerplate: copies and near copies (see ``is_copy``) count as one site
+    if they have the same longest widespread line.
     """
     identity = {"_id": F.coalesce("doc_id", F.lit(-1)), "_content": F.xxhash64("text")}
     lines = map_texts(documents.withColumns(identity), hash_lines, _FIELDS, (*identity, site)).select(
@@ -86,8 +83,7 @@ def strip_lines(documents: DataFrame, site: str = "source") -> DataFrame:
         .agg(F.collect_set(F.struct("line.words", "line.hashes", "line.numbers")).alias("shared"))
     )
     shared_words = F.aggregate("shared", F.lit(0).cast("long"), lambda total, line: total + line["words"])
-    has_own_text = F.col("n_words") - shared_words >= MIN_OWN_SHARE * F.col("n_words")
-    origin = F.when(has_own_text, F.col("_site")).otherwise(F.array_max("shared")["hashes"])
+    origin = F.when(is_copy(F.col("n_words"), shared_words), F.array_max("shared")["hashes"]).otherwise(F.col("_site"))
     placed = shared.select(*identity, "_has_site", origin.alias("origin"), F.explode("shared").alias("line")).select(
         *identity, "_has_site", "origin", "line.hashes", "line.numbers"
     )
@@ -102,13 +98,20 @@ def strip_lines(documents: DataFrame, site: str = "source") -> DataFrame:
         return _strip_known(documents, sorted(row.hashes for row in sure.collect()))
     found = written(placed.join(sure, "hashes").groupBy(*identity).agg(F.collect_set("numbers").alias("_removed")))
     left = F.filter(F.split("text", "\n"), lambda line, number: ~F.array_contains("_removed", number.cast("long")))
+    columns = [name for name in documents.columns if name != "removed_lines"]
+    # The input's columns stay in a struct, apart from those of the join.
     return (
-        documents.drop("removed_lines")
-        .withColumns(identity)
+        documents.select(F.struct(*(f"`{name}`" for name in columns)).alias("kept"), "text", *(value.alias(name) for name, value in identity.items()))
         .join(found, list(identity), "left")
-        .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-        .withColumn("removed_lines", F.array_sort(F.coalesce("_removed", F.array().cast("array<long>"))))
-        .drop(*identity, "_removed")
+        .select(
+            *(
+                F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text")
+                if name == "text"
+                else F.col("kept")[name].alias(name)
+                for name in columns
+            ),
+            F.array_sort(F.coalesce("_removed", F.array().cast("array<long>"))).alias("removed_lines"),
+        )
     )
 
 

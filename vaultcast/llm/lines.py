@@ -3,9 +3,23 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import Column
 
 from vaultcast.llm.text_arrays import LOWER, NOT_SPACE, Sequence64, Texts, byte_sequence
 
+#: Near copies have a smaller share of words outside the lines that they share, and at least so many words in them.
+MIN_OWN_SHARE, MIN_COPIED_WORDS = 0.15, 60
+
+
+def is_copy(n_words: Column, shared_words: Column) -> Column:
+    """Whether a text is a copy of others, not a page of its own with the boilerplate of its site.
+
+    Both have most of their words in shared lines. But menus and notices are short, and an article that
+    others repeat is not. A text without any word of its own is a copy of any length.
+    """
+    own = n_words - shared_words
+    return (own <= 0) | ((own < MIN_OWN_SHARE * n_words) & (shared_words >= MIN_COPIED_WORDS))
+
 
 class Lines:
     """Lines with at least one word, over all texts of a slice.

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultcast.llm.lines import Lines
+from vaultcast.llm.lines import Lines, is_copy
 from vaultcast.llm.tables import broadcast_if_small, written
 from vaultcast.llm.text_arrays import NOT_SPACE, Sequence64, Texts, byte_sequence, byte_table, lists, map_texts, mix
 
@@ -27,9 +27,6 @@ MIN_LINE_DOCUMENTS = 20
 #: A document is depleted if less than this share of its words is left without frequent lines.
 MIN_SHARE_LEFT = 0.3
 
-#: Documents with a smaller share of words outside shared lines are near copies of each other.
-MIN_OWN_SHARE = 0.15
-
 _SYMBOL = byte_table(lambda b: b in b"#*$%&|<>")
 _FIELDS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -103,7 +100,7 @@ def frequent_words(documents: DataFrame) -> DataFrame:
     """Words in frequent lines for each text that has some: ``host``, ``text_hash`` and ``frequent_words``.
 
     Copies of one document are no boilerplate, so equal texts of a host count once. So do near
-    copies, which have hardly a word outside shared lines: those with the same longest shared line count as one.
+    copies (see ``is_copy``): those with the same longest shared line count as one.
     """
     measured = map_texts(documents, measure, _FIELDS, ("source",)).select(
         F.xxhash64("kept.source").alias("host"), "content", "n_words", "lines", "line_words"
@@ -121,8 +118,7 @@ def frequent_words(documents: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("line.line_words", "line.lines")).alias("found"))
     )
     words = F.aggregate("found", F.lit(0).cast("long"), lambda total, line: total + line["line_words"])
-    has_own_text = F.col("n_words") - words >= MIN_OWN_SHARE * F.col("n_words")
-    origin = F.when(has_own_text, F.col("content")).otherwise(F.array_max("found")["lines"])
+    origin = F.when(is_copy(F.col("n_words"), words), F.array_max("found")["lines"]).otherwise(F.col("content"))
     placed = found.select("host", "content", origin.alias("origin"), F.explode("found").alias("line")).select(
         "host", "content", "origin", "line.*"
     )
