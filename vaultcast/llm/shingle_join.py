@@ -44,8 +44,9 @@ GROUP_COMPARISONS = 10_000_000
 #: Members compared with one copy of their hub's shingles.
 SALT_ROWS = 256
 
-#: 64-bit words of the sketch that rules out pairs before their shingles are compared.
-BIT_WORDS = 8
+#: 64-bit words of the sketch that rules out pairs before their shingles are compared. Sets of several
+#: thousand shingles still differ visibly in so many bits.
+BIT_WORDS = 32
 
 #: Shingle sets that a task remembers, to pass over copies.
 REMEMBERED = 200_000
@@ -113,13 +114,13 @@ class Likeness:
         """
         hashes, counts = self.shingle_sets(column)
         bit = mix(hashes) % np.uint64(64 * BIT_WORDS)
-        cell = np.repeat(np.arange(len(counts)), counts) * (64 * BIT_WORDS) + bit.astype(np.int64)
-        odd = np.bincount(cell, minlength=len(counts) * 64 * BIT_WORDS) & 1
-        bits = np.packbits(odd.astype(np.uint8)).view(np.int64)
+        cell = np.repeat(np.arange(len(counts)), counts) * BIT_WORDS + (bit >> np.uint64(6)).astype(np.int64)
+        bits = np.zeros(len(counts) * BIT_WORDS, np.uint64)
+        np.bitwise_xor.at(bits, cell, np.uint64(1) << (bit & np.uint64(63)))
         return [
             pa.array(_set_ids(hashes, counts)),
             lists(hashes.view(np.int64), counts),
-            lists(bits, np.full(len(counts), BIT_WORDS)),
+            lists(bits.view(np.int64), np.full(len(counts), BIT_WORDS)),
         ]
 
     def differences(self, top: np.ndarray) -> np.ndarray:
