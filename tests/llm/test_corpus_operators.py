@@ -83,6 +83,29 @@ def test_near_duplicates_of_a_template(spark, monkeypatch, comparisons):
     assert {row.doc_id: row.component_id for row in found} == {n: n // 100 * 100 + n % 100 % 25 for n, _ in rows}
 
 
+def test_pairs_of_a_group_are_ruled_out_by_sketch(spark, monkeypatch):
+    """No pair that links is lost, and long texts without a common phrase never get to be compared."""
+    monkeypatch.setattr(shingle_join, "PAIRS_AT_ONCE", 5)
+    likeness = shingle_join.Likeness(4, 85)
+    texts = []
+    for number, length in enumerate([30, 33, 60, 500, 2003, 2004, 7000, 8000]):
+        words = [f"w{number}x{n}" for n in range(length)]
+        texts += [" ".join(words), " ".join(words[:-1]), " ".join(words[: length // 2])]
+    rows = [(n, text, 7, n, 23) for n, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, word long, piece long, main long")
+    fields = "set_id long, shingles array<long>, bits array<long>, fine array<long>"
+    keep = ("doc_id", "word", "piece", "main")
+    sets = shingle_join.map_texts(documents, likeness.describe, fields, keep)
+    group = sets.selectExpr("kept.word", "kept.doc_id AS member", "kept.piece", "kept.main", "size(shingles) AS size", "bits", "fine")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        found = {(row.hub, row.member) for row in shingle_join.possible_links(group, likeness).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert found == {(n, n + 1) for n in range(0, len(texts), 3)}
+
+
 def test_repeats(documents, texts):
     raw = [(text or "").encode() for text in texts]
     windows = Counter(text[n : n + 200] for text in raw for n in range(len(text) - 199))

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,15 +38,22 @@ BAND_GROWTH = 1.5
 TURNS = 3
 
 #: Sketches that one task compares for a group, which takes seconds. Groups that need more are split first.
-GROUP_COMPARISONS = 10_000_000
+GROUP_COMPARISONS = 400_000_000
+
+#: Pairs of sketches held in memory at a time.
+PAIRS_AT_ONCE = 1 << 18
 
 #: Members compared with one copy of their hub's shingles.
 SALT_ROWS = 256
 
-#: 64-bit words of the sketch that rules out pairs before their shingles are compared. Sets of several
-#: thousand shingles still differ visibly in so many bits.
+#: 64-bit words of the sketch that rules out pairs before their shingles are compared. Sets of up to two
+#: thousand shingles differ visibly in so many bits.
 BIT_WORDS = 32
 
+#: Sets of more shingles than that have a second sketch, of FINE_WORDS 64-bit words.
+FINE_FROM = 2000
+FINE_WORDS = 512
+
 #: Shingle sets that a task remembers, to pass over copies.
 REMEMBERED = 200_000
 
@@ -63,6 +69,15 @@ def _set_ids(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix(_sum_in_runs(mix(hashes), counts)).view(np.int64)
 
 
+def _bit_sketches(hashes: np.ndarray, counts: np.ndarray, words: int) -> np.ndarray:
+    """A sketch of ``words`` numbers for each set, one after another. Every shingle flips one bit of it."""
+    bit = mix(hashes) % np.uint64(64 * words)
+    cell = np.repeat(np.arange(len(counts)), counts) * words + (bit >> np.uint64(6)).astype(np.int64)
+    bits = np.zeros(len(counts) * words, np.uint64)
+    np.bitwise_xor.at(bits, cell, np.uint64(1) << (bit & np.uint64(63)))
+    return bits
+
+
 def band_tops() -> np.ndarray:
     """Largest set size of each band."""
     tops = [1]
@@ -71,6 +86,27 @@ def band_tops() -> np.ndarray:
     return np.array(tops)
 
 
+@dataclass(frozen=True)
+class Sketches:
+    """Members of a group with the piece, set size and sketches of each."""
+
+    members: np.ndarray
+    pieces: np.ndarray
+    sizes: np.ndarray
+    bits: np.ndarray
+    fine: np.ndarray
+
+    def take(self, rows: np.ndarray | slice) -> Sketches:
+        return Sketches(self.members[rows], self.pieces[rows], self.sizes[rows], self.bits[rows], self.fine[rows])
+
+    def by_size(self) -> Sketches:
+        return self.take(np.argsort(self.sizes, kind="stable"))
+
+    def with_others(self, others: Sketches) -> Sketches:
+        names = ("members", "pieces", "sizes", "bits", "fine")
+        return Sketches(*(np.concatenate((getattr(self, name), getattr(others, name))) for name in names))
+
+
 @dataclass(frozen=True)
 class Likeness:
     """What links two documents: ``percent`` of their united shingles of ``words`` words are common."""
@@ -107,36 +143,60 @@ class Likeness:
         return [pa.array(counts), pa.array(_set_ids(hashes, counts))]
 
     def describe(self, column: pa.Array) -> list[pa.Array]:
-        """Each text's set hash, its shingle hashes in ascending order, and a sketch of BIT_WORDS numbers.
+        """Each text's set hash, its shingle hashes in ascending order, and sketches ``bits`` and ``fine`` of them.
 
-        Every shingle flips one bit of the sketch, so two sketches never differ in more bits than their sets
-        in shingles.
+        Two sketches never differ in more bits than their sets in shingles. Small sets have no fine sketch.
         """
         hashes, counts = self.shingle_sets(column)
-        bit = mix(hashes) % np.uint64(64 * BIT_WORDS)
-        cell = np.repeat(np.arange(len(counts)), counts) * BIT_WORDS + (bit >> np.uint64(6)).astype(np.int64)
-        bits = np.zeros(len(counts) * BIT_WORDS, np.uint64)
-        np.bitwise_xor.at(bits, cell, np.uint64(1) << (bit & np.uint64(63)))
+        large = counts > FINE_FROM
         return [
             pa.array(_set_ids(hashes, counts)),
             lists(hashes.view(np.int64), counts),
-            lists(bits.view(np.int64), np.full(len(counts), BIT_WORDS)),
+            lists(_bit_sketches(hashes, counts, BIT_WORDS).view(np.int64), np.full(len(counts), BIT_WORDS)),
+            lists(
+                _bit_sketches(hashes[np.repeat(large, counts)], counts[large], FINE_WORDS).view(np.int64),
+                np.where(large, FINE_WORDS, 0),
+            ),
         ]
 
     def differences(self, top: np.ndarray) -> np.ndarray:
         """Most shingles that may differ between linked sets of up to ``top`` shingles."""
         return (100 - self.percent) * 2 * top // (100 + self.percent)
 
-    def may_link(self, a: str, b: str) -> F.Column:
-        """Whether the sizes and sketches of two rows of ``describe``, with those aliases, allow a link."""
-        differing = reduce(
-            F.Column.__add__,
-            (F.bit_count(F.col(f"{a}.bits")[n].bitwiseXOR(F.col(f"{b}.bits")[n])) for n in range(BIT_WORDS)),
-        )
-        sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
-        return (100 * F.least(*sizes) >= self.percent * F.greatest(*sizes)) & (
-            (100 + self.percent) * differing <= (100 - self.percent) * (sizes[0] + sizes[1])
+    def may_link(self, a: Sketches, b: Sketches) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``a`` and ``b`` of all pairs whose sizes and sketches allow a link.
+
+        Both are in order of size, so that every part of ``a`` meets only those of a fitting size.
+        """
+        found = [np.zeros((2, 0), np.int64)]
+        start = 0
+        while start < len(a.sizes):
+            first = np.searchsorted(100 * b.sizes, self.percent * a.sizes[start])
+            width = np.searchsorted(self.percent * b.sizes, 100 * a.sizes[start], side="right") - first
+            stop = start + max(1, PAIRS_AT_ONCE // max(1, int(width)))
+            sizes, bits = a.sizes[start:stop, None], a.bits[start:stop]
+            last = np.searchsorted(self.percent * b.sizes, 100 * sizes[-1, 0], side="right")
+            for left in range(first, last, PAIRS_AT_ONCE):
+                right = min(last, left + PAIRS_AT_ONCE)
+                others = b.sizes[left:right]
+                differing = np.zeros((len(sizes), right - left), np.int64)
+                for number in range(BIT_WORDS):
+                    differing += np.bitwise_count(bits[:, number, None] ^ b.bits[left:right, number])
+                fits = (100 + self.percent) * differing <= (100 - self.percent) * (sizes + others)
+                fits &= 100 * np.minimum(sizes, others) >= self.percent * np.maximum(sizes, others)
+                found.append(np.array(np.nonzero(fits)) + [[start], [left]])
+            start = stop
+        rows, others = np.concatenate(found, axis=1)
+        # Coarse sketches of large sets differ in half of their bits at most, so the fine ones decide.
+        fits = np.array(
+            [
+                not (len(one) and len(other))
+                or (100 + self.percent) * int(np.bitwise_count(one ^ other).sum()) <= (100 - self.percent) * int(together)
+                for one, other, together in zip(a.fine[rows], b.fine[others], a.sizes[rows] + b.sizes[others])
+            ],
+            bool,
         )
+        return rows[fits], others[fits]
 
     def are_linked(self) -> F.Column:
         return 100 * F.col("common") >= self.percent * F.col("together")
@@ -229,6 +289,51 @@ def compare_with_hubs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def possible_links(groups: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs ``hub``, ``member`` of different pieces of a group whose sizes and sketches allow a link.
+
+    ``groups`` has the columns of ``_unsettled`` with ``size`` and the sketches of each member. Those outside the
+    largest piece come first and stay in memory, and all members of the group pass by them.
+    """
+
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, outside = None, None
+        for batch in batches:
+            words, members, pieces, mains, sizes = (
+                batch.column(name).to_numpy() for name in ("word", "member", "piece", "main", "size")
+            )
+            bits = batch.column("bits").flatten().to_numpy().view(np.uint64).reshape(-1, BIT_WORDS)
+            numbers, bounds = batch.column("fine").values.to_numpy().view(np.uint64), batch.column("fine").offsets.to_numpy()
+            fine = np.empty(len(members), object)
+            for row in range(len(members)):
+                fine[row] = numbers[bounds[row] : bounds[row + 1]].copy()
+            rows = Sketches(members, pieces, sizes.astype(np.int64), bits, fine)
+            starts = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1]))) if len(words) else []
+            for start, stop in zip(starts, [*starts[1:], len(words)]):
+                group = rows.take(slice(start, stop))
+                new = group.take(group.pieces != mains[start])
+                outside = outside.with_others(new) if words[start] == current else new
+                current, outside = words[start], outside.by_size()
+                group = group.by_size()
+                a, b = likeness.may_link(group, outside)
+                apart = group.pieces[a] != outside.pieces[b]
+                a, b = group.members[a[apart]], outside.members[b[apart]]
+                if len(a):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["hub", "member"]
+                    )
+
+    # With a fixed number of partitions, small rows that take long to compare are still dealt to all tasks.
+    partitions = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        groups.select("word", "member", "piece", "main", "size", "bits", "fine")
+        .repartition(partitions, "word")
+        .sortWithinPartitions("word", F.col("piece") == F.col("main"))
+        .mapInArrow(meet, "hub long, member long")
+        .distinct()
+    )
+
+
 def _unsettled(pieces: DataFrame) -> DataFrame:
     """Members of groups that lie in several pieces: ``word``, ``member``, ``piece``, ``members``, ``main`` and ``comparisons``.
 
@@ -275,18 +380,12 @@ def split_groups(pieces: DataFrame, sets: DataFrame, likeness: Likeness) -> Data
     allows, so one more than that, in the order of their hashes, are enough to meet.
     """
     percent = likeness.percent
-    sketches = sets.select(F.col("set_id").alias("member"), F.size("shingles").alias("size"), "bits")
+    sketches = sets.select(F.col("set_id").alias("member"), F.size("shingles").alias("size"), "bits", "fine")
     links = pairs = None
     while True:
         groups = written(_unsettled(pieces))
         small = groups.filter(F.col("comparisons") <= GROUP_COMPARISONS).join(sketches, "member")
-        met = written(
-            small.filter("piece <> main")
-            .alias("a")
-            .join(small.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.piece") != F.col("b.piece")) & likeness.may_link("a", "b"))
-            .select(F.least("a.member", "b.member").alias("hub"), F.greatest("a.member", "b.member").alias("member"))
-            .distinct()
-        )
+        met = written(possible_links(small, likeness))
         pairs = met if pairs is None else pairs.unionAll(met)
         large = groups.filter(F.col("comparisons") > GROUP_COMPARISONS).select("word", "member", "piece", "members")
         if large.isEmpty():
@@ -298,7 +397,7 @@ def split_groups(pieces: DataFrame, sets: DataFrame, likeness: Likeness) -> Data
             return found if links is None else links.unionAll(found)
         # Rows that repeat an id may repeat their sets.
         members = written(
-            large.join(sets.drop("bits"), F.col("set_id") == F.col("member"))
+            large.join(sets.drop("bits", "fine"), F.col("set_id") == F.col("member"))
             .drop("set_id")
             .dropDuplicates(["word", "member"])
         )
@@ -378,8 +477,8 @@ def find_links(documents: DataFrame, identified: DataFrame, likeness: Likeness)
         map_texts(
             documents.join(broadcast_if_small(written(sources)), "doc_id", "left_semi"),
             likeness.describe,
-            "set_id long, shingles array<long>, bits array<long>",
-        ).select("set_id", "shingles", "bits")
+            "set_id long, shingles array<long>, bits array<long>, fine array<long>",
+        ).select("set_id", "shingles", "bits", "fine")
     )
     links = None
     pairs = shared.filter("hub <> member").groupBy("member").agg(F.min("hub").alias("hub"))
