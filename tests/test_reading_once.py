@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 
+import pytest
+
 from vaultcast.functions.numbers import whole_number
 from vaultcast.functions.text import strip_text
+from vaultcast.operators import cleaning
+from vaultcast.plans import incremental
+from vaultcast.sources.feed import FEED_SCHEMA
 
 
 def optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.fixture
+def feed(spark):
+    """Made-up deliveries of six months."""
+    return spark.createDataFrame(
+        [
+            (f"row{n}", 1 + n % 2, dt.datetime(2021, 1, 1 + n % 2), "2020" if n % 3 else "2020.0", str(1 + n % 6),
+             f"supplier{n % 4}", f"item{n % 7}", "text", "WINE", str(n), str(n / 4), "1")
+            for n in range(60)
+        ],
+        FEED_SCHEMA,
+    )
+
+
 def test_strip_removes_what_python_removes(spark):
     spaces = [chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n < 0xE000 and not chr(n).strip()]
     texts = [f"{space}a{space}b{space}{space}" for space in spaces] + ["​x​", "", " \t\n", "\x1b x"]
@@ -27,3 +46,14 @@ def test_whole_numbers_are_read_once_by_filters(spark):
     assert [row.year for row in usable.collect()] == [2020, 2020, 2020, 2020, 2020, 7, 2020]
     # Once by the filter and once for the result.
     assert optimized(usable).count("as double)") == 2
+
+
+def test_first_deliveries_are_ranked_once(spark, feed, tmp_path, monkeypatch):
+    calls = []
+    current_rows = incremental.current_rows
+    monkeypatch.setattr(incremental, "current_rows", lambda rows: calls.append(1) or current_rows(rows))
+    store = incremental.StageStore(spark, str(tmp_path / "stage"))
+    store.apply(feed, 1)
+    assert len(calls) == 1
+    whole = cleaning.clean_sales(current_rows(feed), cleaning.DEFAULT_LOAD_TS)
+    assert sorted(store.stage().collect()) == sorted(whole.collect())
