@@ -6,6 +6,7 @@ import datetime as dt
 import sys
 
 import pytest
+from pyspark.sql import functions as F
 
 from vaultcast.functions.numbers import whole_number
 from vaultcast.functions.text import strip_text
@@ -45,7 +46,14 @@ def test_whole_numbers_are_read_once_by_filters(spark):
     usable = rows.select("text", whole_number("text", 1, 9999).alias("year")).where("year is not null")
     assert [row.year for row in usable.collect()] == [2020, 2020, 2020, 2020, 2020, 7, 2020]
     # Once by the filter and once for the result.
-    assert optimized(usable).count("as double)") == 2
+    assert optimized(usable).count("try_cast(trim(") == 2
+
+
+def test_months_are_read_once_for_each_spelling(spark, feed):
+    rows = feed.where(F.col("batch_id") > 0)
+    counted = cleaning.rows_by_month(rows)
+    assert sorted(tuple(row) for row in counted.collect()) == [(dt.date(2020, month, 1), 10) for month in range(1, 7)]
+    assert len([line for line in optimized(counted).splitlines() if "Aggregate" in line]) == 2
 
 
 def test_first_deliveries_are_ranked_once(spark, feed, tmp_path, monkeypatch):
