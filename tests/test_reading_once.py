@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vaultcast.functions.numbers import whole_number
 from vaultcast.functions.text import strip_text
 from vaultcast.operators import cleaning
-from vaultcast.plans import incremental
+from vaultcast.plans import incremental, queries
 from vaultcast.sources.feed import FEED_SCHEMA
 
 
@@ -65,3 +65,10 @@ def test_first_deliveries_are_ranked_once(spark, feed, tmp_path, monkeypatch):
     assert len(calls) == 1
     whole = cleaning.clean_sales(current_rows(feed), cleaning.DEFAULT_LOAD_TS)
     assert sorted(store.stage().collect()) == sorted(whole.collect())
+
+
+@pytest.mark.parametrize("report", ["clipped_measures"])
+def test_reports_clean_the_feed_once(spark, feed, tmp_path, report):
+    feed.write.parquet(str(tmp_path / "sales_feed.parquet"))
+    result = getattr(queries, report)(spark, str(tmp_path))
+    assert not [path for path in result.inputFiles() if "sales_feed" in path]

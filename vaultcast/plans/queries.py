@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultcast.plans import incremental, jobs
 from vaultcast.operators import assortment, cleaning, features, forecast, history, marts, profiling, ranking, segments, vault
 from vaultcast.sources import pages, storage
-from vaultcast.sources.feed import current_rows, read_feed, read_table, table_path
+from vaultcast.sources.feed import MEASURE_FIELDS, current_rows, read_feed, read_table, table_path
 from vaultcast.streaming import landing
 
 
@@ -163,7 +163,7 @@ def approx_distinct_products_by_month(spark: SparkSession, data_dir: str) -> Dat
 
 
 def clipped_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.clipped_measures(stage_rows(spark, data_dir))
+    return profiling.clipped_measures(storage.written(stage_rows(spark, data_dir).select(*MEASURE_FIELDS)))
 
 
 def measure_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
