@@ -67,7 +67,7 @@ def test_first_deliveries_are_ranked_once(spark, feed, tmp_path, monkeypatch):
     assert sorted(store.stage().collect()) == sorted(whole.collect())
 
 
-@pytest.mark.parametrize("report", ["clipped_measures"])
+@pytest.mark.parametrize("report", ["clipped_measures", "next_month_features"])
 def test_reports_clean_the_feed_once(spark, feed, tmp_path, report):
     feed.write.parquet(str(tmp_path / "sales_feed.parquet"))
     result = getattr(queries, report)(spark, str(tmp_path))

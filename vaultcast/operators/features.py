@@ -25,6 +25,8 @@ from vaultcast.operators.profiling import ranked_top
 OTHER_GROUP = "OTHER"
 SERIES = ["item_type", "supplier_group"]
 PERIOD = ["period_date", "calendar_year", "cal_month_num"]
+# Stage columns that the monthly series are made of.
+SERIES_INPUTS = [*PERIOD, "supplier", "item_type", "item_code", "rtl_sales", "rtl_transfers", "whs_sales", "sales_link_hk"]
 FEATURE_COLUMNS = [
     "period_date", "calendar_year", "cal_month_num", "item_type", "supplier_group",
     "retail_sales", "retail_transfers", "warehouse_sales", "source_rows", "products_count",

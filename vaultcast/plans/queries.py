@@ -233,7 +233,9 @@ def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_rows(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
     """The feature table over the folder's feed (default parameters)."""
-    table = features.feature_table(features.monthly_series(stage_rows(spark, data_dir)))
+    # The series read the stage rows twice: for the largest suppliers, then for the sums.
+    stage = storage.written(stage_rows(spark, data_dir).select(*features.SERIES_INPUTS))
+    table = features.feature_table(features.monthly_series(stage))
     return storage.cut_lineage(table) if reuse else table
 
 
