@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from vaultcast.functions.numbers import whole_number
 from vaultcast.functions.text import strip_text
 from vaultcast.operators import cleaning
-from vaultcast.plans import incremental, queries
+from vaultcast.plans import incremental, jobs, queries
 from vaultcast.sources.feed import FEED_SCHEMA
+from vaultcast.sources.storage import Warehouse
 
 
 def optimized(df) -> str:
@@ -72,3 +73,22 @@ def test_reports_clean_the_feed_once(spark, feed, tmp_path, report):
     feed.write.parquet(str(tmp_path / "sales_feed.parquet"))
     result = getattr(queries, report)(spark, str(tmp_path))
     assert not [path for path in result.inputFiles() if "sales_feed" in path]
+
+
+@pytest.mark.parametrize(
+    "report", ["conform_sales", "item_forecast", "supplier_clusters", "build_marts", "segment_suppliers", "segment_movement"]
+)
+def test_reports_write_only_what_they_read(spark, feed, tmp_path, monkeypatch, report):
+    class Written(Exception):
+        pass
+
+    def written(df):
+        raise Written(*df.columns)
+
+    feed.write.parquet(str(tmp_path / "sales_feed.parquet"))
+    monkeypatch.setattr(queries, "forecast_run", lambda *args: None)
+    monkeypatch.setattr(queries.storage, "written", written)
+    with pytest.raises(Written) as stopped:
+        getattr(queries, report)(spark, str(tmp_path))
+    assert {"supplier", "rtl_sales"} <= set(stopped.value.args)
+    assert not {"metrics_hashdiff", "product_hk", "record_source"} & set(stopped.value.args)

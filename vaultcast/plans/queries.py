@@ -19,9 +19,12 @@ from vaultcast.functions.concurrent import side_by_side
 from vaultcast.plans import incremental, jobs
 from vaultcast.operators import assortment, cleaning, features, forecast, history, marts, profiling, ranking, segments, vault
 from vaultcast.sources import pages, storage
-from vaultcast.sources.feed import MEASURE_FIELDS, current_rows, read_feed, read_table, table_path
+from vaultcast.sources.feed import MEASURE_FIELDS, SOURCE_FIELDS, current_rows, read_feed, read_table, table_path
 from vaultcast.streaming import landing
 
+#: What marts and supplier segments read of the stage table.
+SALES_COLUMNS = [*SOURCE_FIELDS, "period_date"]
+
 
 def landed_current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(read_feed(spark, data_dir))
@@ -34,9 +37,12 @@ def stage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def written_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stage table written once, for jobs that read it several times."""
-    return storage.written(stage_rows(spark, data_dir))
+def written_stage(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The stage table written once, for jobs that read it several times.
+
+    With ``columns`` only those are worked out and written, which saves most jobs the long hash keys.
+    """
+    return storage.written(stage_rows(spark, data_dir).select(*(columns or "*")))
 
 
 # Cleaning and extraction checks ---------------------------------------------
@@ -88,7 +94,7 @@ def period_capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with one spelling for each supplier, item and type."""
-    return assortment.conform_sales(written_stage(spark, data_dir))
+    return assortment.conform_sales(written_stage(spark, data_dir, *SOURCE_FIELDS))
 
 
 def explain_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,7 +379,7 @@ def forecast_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's forecast for every item."""
     run = forecast_run(spark, data_dir)
-    stage = written_stage(spark, data_dir)
+    stage = written_stage(spark, data_dir, *features.SERIES_INPUTS)
     expected = forecast.forecast_next_month(run.fitted, features.next_month_features(run.features))
     return forecast.item_forecast(expected, stage, features.monthly_series(stage), features.supplier_group(stage))
 
@@ -477,7 +483,7 @@ def item_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standardized(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    stage = written_stage(spark, data_dir)
+    stage = written_stage(spark, data_dir, *SALES_COLUMNS)
     supplier_rows = storage.cut_lineage(segments.supplier_features(stage))
     inputs = segments.segmentation_inputs(supplier_rows, segments.item_type_shares(stage))
     return supplier_rows, storage.cut_lineage(segments.standardize_features(inputs))
@@ -494,7 +500,7 @@ def supplier_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment of every supplier by complete year, with its last earlier one."""
-    return segments.segment_movement(written_stage(spark, data_dir))
+    return segments.segment_movement(written_stage(spark, data_dir, *SALES_COLUMNS))
 
 
 def _stand_in_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -583,7 +589,7 @@ def vault_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.build_marts(storage.Warehouse(spark), written_stage(spark, data_dir))
+    return jobs.build_marts(storage.Warehouse(spark), written_stage(spark, data_dir, *SALES_COLUMNS))
 
 
 def train_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -601,7 +607,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.segment_suppliers(storage.Warehouse(spark), written_stage(spark, data_dir))
+    return jobs.segment_suppliers(storage.Warehouse(spark), written_stage(spark, data_dir, *SALES_COLUMNS))
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
