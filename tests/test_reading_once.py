@@ -92,3 +92,15 @@ def test_reports_write_only_what_they_read(spark, feed, tmp_path, monkeypatch, r
         getattr(queries, report)(spark, str(tmp_path))
     assert {"supplier", "rtl_sales"} <= set(stopped.value.args)
     assert not {"metrics_hashdiff", "product_hk", "record_source"} & set(stopped.value.args)
+
+
+def test_cleaning_picks_current_rows_once(spark, feed, tmp_path, monkeypatch):
+    feed.write.parquet(str(tmp_path / "deliveries"))
+    current = incremental.current_rows(spark.read.parquet(str(tmp_path / "deliveries")))
+    read = []
+    for name in ("clean_sales", "rejected_rows", "transform_quality"):
+        step = getattr(cleaning, name)
+        monkeypatch.setattr(cleaning, name, lambda rows, *args, step=step: read.extend(rows.inputFiles()) or step(rows, *args))
+    stage = jobs.clean_job(Warehouse(spark, str(tmp_path / "warehouse")), current, cleaning.DEFAULT_LOAD_TS)
+    assert read and not [path for path in read if "/deliveries/" in path]
+    assert sorted(stage.collect()) == sorted(cleaning.clean_sales(current, cleaning.DEFAULT_LOAD_TS).collect())

@@ -87,8 +87,11 @@ def clean_job(
 ) -> DataFrame:
     """Write the stage table and, beside it, the quarantine of unusable periods.
 
-    Also exports the transform-quality chart data; returns the written stage.
+    Also exports the transform-quality chart data; returns the written stage. All three read the
+    current rows, so these are picked from the deliveries once.
     """
+    cleaning.require_columns(current)
+    current = storage.written(current)
     warehouse.write(cleaning.clean_sales(current, load_ts, record_source), STAGE_TABLE)
     warehouse.write(cleaning.rejected_rows(current), QUARANTINE_TABLE)
     written = warehouse.read(STAGE_TABLE)
