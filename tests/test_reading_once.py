@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vaultcast.functions.numbers import whole_number
 from vaultcast.functions.text import strip_text
-from vaultcast.operators import cleaning
+from vaultcast.operators import cleaning, features
 from vaultcast.plans import incremental, jobs, queries
 from vaultcast.sources.feed import FEED_SCHEMA
 from vaultcast.sources.storage import Warehouse
@@ -104,3 +104,21 @@ def test_cleaning_picks_current_rows_once(spark, feed, tmp_path, monkeypatch):
     stage = jobs.clean_job(Warehouse(spark, str(tmp_path / "warehouse")), current, cleaning.DEFAULT_LOAD_TS)
     assert read and not [path for path in read if "/deliveries/" in path]
     assert sorted(stage.collect()) == sorted(cleaning.clean_sales(current, cleaning.DEFAULT_LOAD_TS).collect())
+
+
+def test_cleaning_sorts_rows_only_after_dealing_them(spark, feed, tmp_path):
+    feed.write.parquet(str(tmp_path / "deliveries"))
+    current = incremental.current_rows(spark.read.parquet(str(tmp_path / "deliveries")))
+    plan = cleaning.clean_sales(current, cleaning.DEFAULT_LOAD_TS)._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" not in plan
+    typed = cleaning.typed_rows(spark.read.parquet(str(tmp_path / "deliveries")))
+    steps = cleaning.distinct_sales(typed)._jdf.queryExecution().executedPlan().toString().splitlines()
+    dealt = next(n for n, line in enumerate(steps) if "Exchange hashpartitioning" in line)
+    assert not [line for line in steps[dealt:] if "Aggregate" in line or "Sort" in line]
+
+
+def test_series_need_no_hash_keys(spark, feed):
+    whole = cleaning.clean_sales(incremental.current_rows(feed), cleaning.DEFAULT_LOAD_TS)
+    series = whole.select(*features.SERIES_INPUTS)
+    assert "sha2(" in optimized(whole) and "sha2(" not in optimized(series)
+    assert sorted(features.monthly_series(series).collect()) == sorted(features.monthly_series(whole).collect())

@@ -26,7 +26,7 @@ OTHER_GROUP = "OTHER"
 SERIES = ["item_type", "supplier_group"]
 PERIOD = ["period_date", "calendar_year", "cal_month_num"]
 # Stage columns that the monthly series are made of.
-SERIES_INPUTS = [*PERIOD, "supplier", "item_type", "item_code", "rtl_sales", "rtl_transfers", "whs_sales", "sales_link_hk"]
+SERIES_INPUTS = [*PERIOD, "supplier", "item_type", "item_code", "rtl_sales", "rtl_transfers", "whs_sales"]
 FEATURE_COLUMNS = [
     "period_date", "calendar_year", "cal_month_num", "item_type", "supplier_group",
     "retail_sales", "retail_transfers", "warehouse_sales", "source_rows", "products_count",
@@ -73,7 +73,7 @@ def monthly_series(stage: DataFrame, top_suppliers: int = 20) -> DataFrame:
         F.sum("rtl_sales").alias("retail_sales"),
         F.sum("rtl_transfers").alias("retail_transfers"),
         F.sum("whs_sales").alias("warehouse_sales"),
-        F.count("sales_link_hk").alias("source_rows"),
+        F.count(F.lit(1)).alias("source_rows"),
         F.countDistinct("item_code").alias("products_count"),
     )
 
