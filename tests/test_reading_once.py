@@ -122,3 +122,11 @@ def test_series_need_no_hash_keys(spark, feed):
     series = whole.select(*features.SERIES_INPUTS)
     assert "sha2(" in optimized(whole) and "sha2(" not in optimized(series)
     assert sorted(features.monthly_series(series).collect()) == sorted(features.monthly_series(whole).collect())
+
+
+def test_months_are_stored_without_hash_keys(spark, feed, tmp_path):
+    store = incremental.StageStore(spark, str(tmp_path / "stage"))
+    store.apply(feed, 1)
+    (stored,) = (tmp_path / "stage").glob("*/stage")
+    assert "sales_link_hk" not in spark.read.parquet(str(stored)).columns
+    assert store.stage().columns == cleaning.STAGE_COLUMNS
