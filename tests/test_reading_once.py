@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vaultcast.functions.numbers import whole_number
 from vaultcast.functions.text import strip_text
-from vaultcast.operators import cleaning, features, marts
+from vaultcast.operators import cleaning, features, marts, profiling
 from vaultcast.plans import incremental, jobs, queries
 from vaultcast.sources.feed import FEED_SCHEMA
 from vaultcast.sources.storage import Warehouse
@@ -132,6 +132,14 @@ def test_months_are_stored_without_hash_keys(spark, feed, tmp_path):
     assert store.stage().columns == cleaning.STAGE_COLUMNS
 
 
+def test_repeated_stage_rows_are_found_without_hash_keys(spark, feed, tmp_path):
+    cleaning.clean_sales(incremental.current_rows(feed), cleaning.DEFAULT_LOAD_TS).write.parquet(str(tmp_path / "stage"))
+    stage = spark.read.parquet(str(tmp_path / "stage"))
+    report = profiling.eda_report(stage.unionAll(stage))
+    assert report.first().duplicate_rows == stage.count()
+    assert not [line for line in optimized(report).splitlines() if "Aggregate" in line and "metrics_hashdiff" in line]
+
+
 def test_marts_need_no_descriptions(spark, feed):
     whole = cleaning.clean_sales(incremental.current_rows(feed), cleaning.DEFAULT_LOAD_TS)
     sales = whole.select(*queries.SALES_COLUMNS)
