@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -68,6 +69,16 @@ def test_every_piece_has_the_tokenizers_ids_and_a_place(spark, tokenizer, texts)
         assert row.ids == [i for _, length, doc, start in parts for i in ids[doc][start : start + length]]
 
 
+def test_words_are_encoded_once_whatever_mark_follows(tokenizer):
+    text = "stone*** stone, été& été. stone### b<|endoftext|>"
+    words = packing._tokenizer(tokenizer)
+    ids, _ = words.encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(tokenizer.decode()).encode(text, add_special_tokens=False).ids
+    assert {"stone", "été", "***", "b<|endoftext|>"} <= set(words.places) and "stone***" not in words.places
+    # The next task of this Python process goes on with the same words.
+    assert packing._tokenizer(tokenizer) is words
+
+
 def test_repeated_rows_and_no_rows(spark, tokenizer, monkeypatch):
     monkeypatch.setattr(packing, "NUMBERED_ROWS", 10)
     documents = spark.createDataFrame([(1, "the same text")] * 50 + [(None, "no id")], "doc_id long, text string")

@@ -30,8 +30,11 @@ TOKENIZER_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 0
 #: Most tokens of a sequence.
 SEQUENCE_TOKENS = 2048
 
-#: Encoded words that a task remembers, and words encoded at once.
-REMEMBERED, ENCODED_AT_ONCE = 400_000, 500
+#: Encoded words that a Python worker remembers, and words encoded at once.
+REMEMBERED, ENCODED_AT_ONCE = 1_000_000, 500
+
+#: Bytes of text whose distinct words are looked up together.
+LOOKED_UP_BYTES = 4 << 20
 
 #: Documents of one length that one task numbers.
 NUMBERED_ROWS = 200_000
@@ -42,6 +45,7 @@ class WordTokenizer:
 
     Words repeat, so each distinct one is encoded once. Cutting a text at blanks, and between a
     letter and a full stop or the like, changes no id, as the vocabulary splits there itself.
+    Marks of special tokens like ``<|endoftext|>`` are not among these.
     """
 
     def __init__(self, content: bytes):
@@ -81,7 +85,7 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and their number for each text. A null text counts as empty."""
         spaced = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
-        spaced = pc.replace_substring_regex(spaced, r"([A-Za-z])([.,;:!?])", r"\1 \2")
+        spaced = pc.replace_substring_regex(spaced, r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?#$%&*])", r"\1 \2")
         split = pc.split_pattern(spaced, " ")
         words = split.flatten().dictionary_encode()
         if len(self.places) > REMEMBERED:
@@ -100,6 +104,18 @@ class WordTokenizer:
         return ids, np.diff(before[split.offsets.to_numpy() - split.offsets[0].as_py()])
 
 
+_loaded: dict[int, WordTokenizer] = {}
+
+
+def _tokenizer(content: bytes) -> WordTokenizer:
+    """The tokenizer of a vocabulary file, kept with its words by the Python worker for its next task."""
+    key = hash(content)
+    if key not in _loaded:
+        _loaded.clear()
+        _loaded[key] = WordTokenizer(content)
+    return _loaded[key]
+
+
 def cut_documents(documents: DataFrame, tokenizer: bytes, size: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Token pieces of documents: ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids_crc32``.
 
@@ -109,12 +125,9 @@ def cut_documents(documents: DataFrame, tokenizer: bytes, size: int = SEQUENCE_T
     repeat an id are documents of their own.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-    built: list[WordTokenizer] = []
 
     def apply(texts: pa.Array) -> list[pa.Array]:
-        if not built:
-            built.append(WordTokenizer(shared.value))
-        ids, counts = built[0].encode(texts)
+        ids, counts = _tokenizer(shared.value).encode(texts)
         ids = np.insert(ids, np.cumsum(counts), END_OF_DOCUMENT).astype("<u4")
         counts = counts + 1
         n_pieces = -(-counts // size)
@@ -131,7 +144,8 @@ def cut_documents(documents: DataFrame, tokenizer: bytes, size: int = SEQUENCE_T
         return [pa.ListArray.from_arrays(np.append(first, len(piece)).astype(np.int32), pa.StructArray.from_arrays(fields, names))]
 
     element = "piece: int, start: long, length: long, ids_crc32: long" + ", ids: array<int>" * with_ids
-    return map_texts(documents, apply, f"pieces array<struct<{element}>>").select("kept.doc_id", F.inline("pieces"))
+    pieces = map_texts(documents, apply, f"pieces array<struct<{element}>>", slice_bytes=LOOKED_UP_BYTES)
+    return pieces.select("kept.doc_id", F.inline("pieces"))
 
 
 def _best_two(left: np.ndarray, room: int) -> tuple[int, int] | None:
