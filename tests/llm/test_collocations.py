@@ -68,3 +68,10 @@ def test_rare_phrases_and_no_rows(spark, rows):
     documents = spark.createDataFrame(rows[:5], "n long, text string, lang string")
     assert collocations.find_collocations(documents).count() == 0
     assert collocations.find_collocations(documents.limit(0)).count() == 0
+
+
+def test_phrases_are_shuffled_by_half_a_hash(spark, rows):
+    documents = spark.createDataFrame(rows, "n long, text string, lang string")
+    counts = collocations._hash_counts(documents, spark.sparkContext.broadcast([]), 1)
+    assert dict(counts.dtypes)["phrase"] == "int"
+    assert counts.agg({"n": "sum"}).first()[0] == sum(row[6] for row in {r[0]: r for r in expected(rows, 1)}.values())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultcast.llm.tables import written
-from vaultcast.llm.text_arrays import LOWER, Texts, byte_sequence, byte_table, mix, shingle_hashes, slices
+from vaultcast.llm.text_arrays import LOWER, Texts, byte_sequence, byte_table, limit_batches, mix, shingle_hashes, slices
 
 #: Most words of a phrase, and the fewest occurrences of a frequent one.
 MAX_WORDS, MIN_COUNT = 4, 30
@@ -90,17 +90,27 @@ def _map_phrases(documents: DataFrame, filters: Broadcast, count, schema: str) -
                 language = languages.slice(start, length)
                 yield count(Phrases(texts.slice(start, length), language, filters.value), language)
 
+    limit_batches(documents.sparkSession)
     return documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)), "text").mapInArrow(run, schema)
 
 
-def _frequent_bits(documents: DataFrame, filters: Broadcast, length: int) -> np.ndarray:
-    """Frequent phrases of ``length`` words as FILTER_BITS bits."""
+def _hash_counts(documents: DataFrame, filters: Broadcast, length: int) -> DataFrame:
+    """Occurrences ``n`` of the phrases of ``length`` words by the last 32 bits of their hashes, as ``phrase``.
+
+    Nearly all phrases are rare and each is shuffled once, so half a hash saves much of the disk. Phrases that
+    share it are counted together, which can only let a rare one pass.
+    """
 
     def count(phrases: Phrases, _: pa.Array) -> pa.RecordBatch:
-        hashes, counts = np.unique(phrases.find(length)[1], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["phrase", "n"])
+        hashes, counts = np.unique(phrases.find(length)[1].astype(np.uint32), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int32)), pa.array(counts)], ["phrase", "n"])
 
-    counts = _map_phrases(documents, filters, count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+    return _map_phrases(documents, filters, count, "phrase int, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+
+
+def _frequent_bits(documents: DataFrame, filters: Broadcast, length: int) -> np.ndarray:
+    """Frequent phrases of ``length`` words as FILTER_BITS bits."""
+    counts = _hash_counts(documents, filters, length)
     # FILTER_BITS is a power of two, so the sign of a hash doesn't change its remainder.
     place = F.pmod("phrase", F.lit(FILTER_BITS)) + 1
     rows = (
